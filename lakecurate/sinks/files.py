@@ -98,28 +98,29 @@ def declare_table(
     )
 
 
-def insert_by_name(df: DataFrame, table: str, overwrite: bool = True) -> DataFrame:
+def insert_by_name(
+    df: DataFrame,
+    table: str,
+    partition_cols: Sequence[str] = (),
+    overwrite: bool = True,
+    dynamic: bool = False,
+) -> DataFrame:
     """Insert into a declared table matching columns by name, casting to its types.
 
     ``insertInto`` matches by position, so the frame is first reordered and
-    cast to the table's declared columns.
+    cast to the table's declared columns. With ``dynamic`` only the partitions
+    present in ``df`` are replaced.
     """
     spark = df.sparkSession
-    target = spark.table(table).schema
+    target = spark.table(quote(table)).schema
     missing = [f.name for f in target.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"columns missing for {table}: {missing}")
     conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    part = spark.sql(f"DESCRIBE TABLE {quote(table)}").collect()
-    part_cols = []
-    seen = False
-    for r in part:
-        if r["col_name"].startswith("# Partition"):
-            seen = True
-            continue
-        if seen and r["col_name"] and not r["col_name"].startswith("#"):
-            part_cols.append(r["col_name"])
-    if part_cols:
-        conformed = conformed.hint("rebalance", *part_cols)
-    conformed.write.insertInto(table, overwrite=overwrite)
-    return spark.table(table)
+    if partition_cols:
+        conformed = conformed.hint("rebalance", *partition_cols)
+    writer = conformed.write
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.insertInto(quote(table), overwrite=overwrite)
+    return spark.table(quote(table))
