@@ -17,6 +17,10 @@ from lakecurate.operators.asof import latest_earlier_match
 from lakecurate.operators.ranking import with_global_rank
 from lakecurate.operators.relational import scalar, top_k_per_group
 from lakecurate.plans.retail import UNKNOWN_CUSTOMER, read_retail_lines, run_clean_retail
+from lakecurate.session import work_root
+
+# Rows per bucket when ranking customers over the whole table.
+RANK_BUCKET_ROWS = 50_000
 
 # Invoice size buckets: (label, smallest line count, largest line count or None).
 INVOICE_SIZE_BUCKETS = [
@@ -275,10 +279,14 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
         "frequency",
         "c",
     )
+    # One row per customer, reused by three rankings: compute it once.
+    per = per.checkpoint()
     n = scalar(per, F.count(F.lit(1)))
-    per = with_global_rank(per, "recency_days", "__rr", ascending=False)
-    per = with_global_rank(per, "frequency", "__fr", ascending=True)
-    per = with_global_rank(per, "c", "__mr", ascending=True)
+    # About RANK_BUCKET_ROWS customers per ranking bucket.
+    buckets = max(1, min(1024, n // RANK_BUCKET_ROWS))
+    per = with_global_rank(per, "recency_days", "__rr", ascending=False, buckets=buckets)
+    per = with_global_rank(per, "frequency", "__fr", ascending=True, buckets=buckets)
+    per = with_global_rank(per, "c", "__mr", ascending=True, buckets=buckets)
 
     def score(r):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(r) - 1) / F.lit(n))).cast("int")
@@ -398,6 +406,7 @@ def run_cancellation_matching(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
     return customer_rfm(run_clean_retail(spark, folder))
 
 
