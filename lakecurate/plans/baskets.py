@@ -39,3 +39,16 @@ def run_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 def run_basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
     work_root(spark)
     return basket_pairs(run_clean_retail(spark, folder))
+
+
+# DuckDB statement of the top pairs, over a view named retail_lines.
+
+from lakecurate.plans.retail import CLEAN_LINES_SQL
+
+BASKET_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT invoice_id, product_id FROM ({CLEAN_LINES_SQL})
+           WHERE quantity > 0 AND NOT starts_with(invoice_id, 'C'))
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS invoices
+FROM b x JOIN b y ON x.invoice_id = y.invoice_id AND x.product_id < y.product_id
+GROUP BY 1, 2 ORDER BY invoices DESC, product_a, product_b LIMIT 100
+"""

@@ -110,7 +110,7 @@ def orphan_engagement(engagement: DataFrame, customers: DataFrame) -> DataFrame:
     per = engagement.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.coalesce(F.array_size("sessions"), F.lit(0))).cast("bigint").alias("sessions"),
-        F.sum(seconds).cast("bigint").alias("seconds"),
+        F.coalesce(F.sum(seconds), F.lit(0)).cast("bigint").alias("seconds"),
     )
     known = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
     return per.join(known, "customer_id", "left_anti")
@@ -321,3 +321,155 @@ def run_session_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_session_duration_quantiles(read_engagement(spark, folder))
+
+
+# DuckDB statements of what the reports return, over views named like the
+# raw tables.
+
+from lakecurate.plans.customers import CURATED_ROWS_SQL, ENGAGEMENT_ROLLUP_SQL
+
+SESSIONS_SQL = """
+SELECT e.customer_id, e.loyalty, x.s AS s
+FROM engagement_records e, LATERAL (SELECT unnest(e.sessions) AS s) x
+WHERE x.s IS NOT NULL
+"""
+
+REGION_VALUE_SUMMARY_SQL = f"""
+SELECT region, count(DISTINCT customer_id) AS customers, count(txn_id) AS transactions,
+       count(*) FILTER (WHERE is_high_value) AS high_value,
+       round(sum(CAST(CAST(txn_amount AS VARCHAR) AS DECIMAL(38, 12))), 2)::DOUBLE AS total_amount,
+       avg(engagement_score) AS avg_engagement_score
+FROM ({CURATED_ROWS_SQL}) c GROUP BY region
+"""
+
+CURRENCY_STATUS_TOTALS_SQL = f"""
+SELECT txn_currency, txn_status, count(*) AS transactions,
+       round(sum(CAST(CAST(txn_amount AS VARCHAR) AS DECIMAL(38, 12))), 2)::DOUBLE AS amount,
+       count(*) FILTER (WHERE is_high_value) AS high_value
+FROM ({CURATED_ROWS_SQL}) c WHERE txn_id IS NOT NULL GROUP BY txn_currency, txn_status
+"""
+
+CATEGORY_REGION_REVENUE_SQL = f"""
+SELECT region, txn_category, txn_currency, count(*) AS transactions,
+       round(sum(CAST(CAST(txn_amount AS VARCHAR) AS DECIMAL(38, 12))), 2)::DOUBLE AS amount
+FROM ({CURATED_ROWS_SQL}) c WHERE lower(trim(txn_status)) = 'completed'
+GROUP BY region, txn_category, txn_currency
+"""
+
+SIGNUP_COHORT_SPEND_SQL = f"""
+SELECT date_trunc('month', try_strptime(signup_date, '%Y-%m-%d'))::DATE AS signup_month,
+       count(DISTINCT customer_id) AS customers, count(txn_id) AS transactions,
+       round(sum(CAST(CAST(txn_amount AS VARCHAR) AS DECIMAL(38, 12))), 2)::DOUBLE AS amount
+FROM ({CURATED_ROWS_SQL}) c GROUP BY 1
+"""
+
+LOYALTY_TIER_SUMMARY_SQL = f"""
+SELECT loyalty_tier, count(*) AS states, count(DISTINCT customer_id) AS customers,
+       avg(loyalty_points)::DOUBLE AS avg_points, sum(total_sessions)::BIGINT AS sessions,
+       coalesce(sum(total_engagement_sec), 0)::BIGINT AS seconds
+FROM ({ENGAGEMENT_ROLLUP_SQL}) r GROUP BY loyalty_tier
+"""
+
+LOYALTY_STATE_CONFLICTS_SQL = """
+SELECT customer_id, count(DISTINCT (loyalty.tier, loyalty.points)) AS states, count(*) AS records,
+       coalesce(list_sort(list_distinct(list(loyalty.tier) FILTER (WHERE loyalty.tier IS NOT NULL))), [])
+         AS tiers
+FROM (SELECT customer_id, coalesce(loyalty, {'tier': NULL, 'points': NULL, 'last_updated': NULL}) AS loyalty
+      FROM engagement_records WHERE customer_id IS NOT NULL)
+GROUP BY customer_id HAVING count(DISTINCT (loyalty.tier, loyalty.points)) >= 2
+"""
+
+ORPHAN_ENGAGEMENT_SQL = """
+SELECT customer_id, count(*) AS records,
+       sum(coalesce(len(sessions), 0))::BIGINT AS sessions,
+       coalesce(sum((SELECT sum(s.duration_sec) FROM (SELECT unnest(sessions) AS s))), 0)::BIGINT AS seconds
+FROM engagement_records e
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM customer_records WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+CUSTOMERS_WITHOUT_TRANSACTIONS_SQL = """
+SELECT customer_id, count(*) AS documents,
+       customer_id IN (SELECT customer_id FROM engagement_records WHERE customer_id IS NOT NULL) AS has_engagement
+FROM customer_records WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING max(coalesce(len(transactions), 0)) = 0
+"""
+
+DUPLICATE_CUSTOMER_DOCUMENTS_SQL = """
+SELECT customer_id, count(*) AS documents,
+       count(DISTINCT (name, region, signup_date, contact, transactions, preferences)) AS versions
+FROM customer_records WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+DEVICE_USAGE_SQL = f"""
+SELECT s.device.type AS device_type, s.device.os AS device_os, count(*) AS sessions,
+       avg(s.duration_sec)::DOUBLE AS avg_duration_sec, avg(len(s.pages_viewed))::DOUBLE AS avg_pages
+FROM ({SESSIONS_SQL}) GROUP BY 1, 2
+"""
+
+UNNEST_SESSIONS_SQL = """
+SELECT e.customer_id, x.s.session_id AS session_id, x.s.device.type AS device_type,
+       x.s.device.os AS device_os, x.s.device.app_version AS app_version, x.s.duration_sec AS duration_sec,
+       len(x.s.pages_viewed)::INTEGER AS pages_viewed_count, x.s.date AS session_date,
+       e.loyalty.tier AS loyalty_tier, e.loyalty.points AS loyalty_points
+FROM engagement_records e LEFT JOIN LATERAL (SELECT unnest(e.sessions) AS s) x ON true
+"""
+
+DAILY_SESSION_ACTIVITY_SQL = f"""
+SELECT try_strptime(s.date, '%Y-%m-%d')::DATE AS day, count(*) AS sessions,
+       count(DISTINCT s.session_id) AS distinct_sessions, count(DISTINCT customer_id) AS customers,
+       coalesce(sum(s.duration_sec), 0)::BIGINT AS seconds
+FROM ({SESSIONS_SQL}) WHERE try_strptime(s.date, '%Y-%m-%d') IS NOT NULL GROUP BY 1
+"""
+
+TOP_PAGES_SQL = f"""
+SELECT row_number() OVER (ORDER BY views DESC, page)::INTEGER AS rank, page, views FROM (
+  SELECT p AS page, count(*) AS views
+  FROM (SELECT unnest(s.pages_viewed) AS p FROM ({SESSIONS_SQL})) WHERE p IS NOT NULL GROUP BY p
+) ORDER BY views DESC, page LIMIT 20
+"""
+
+NEWSLETTER_OPTIN_RATES_SQL = """
+SELECT region, count(*) AS documents,
+       count(*) FILTER (WHERE preferences.newsletter = true) AS opted_in,
+       count(*) FILTER (WHERE preferences.newsletter = false) AS opted_out,
+       count(*) FILTER (WHERE preferences.newsletter IS NULL) AS unknown,
+       CASE WHEN count(*) FILTER (WHERE preferences.newsletter IS NOT NULL) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE preferences.newsletter = true))::DOUBLE
+                 / (count(*) FILTER (WHERE preferences.newsletter IS NOT NULL)) END AS optin_rate
+FROM customer_records GROUP BY region
+"""
+
+CONTACT_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT customer_id, contact, lower(trim(contact.email)) AS e FROM customer_records),
+ids AS (SELECT e, count(DISTINCT customer_id) AS n, min(customer_id) AS m FROM d WHERE e IS NOT NULL GROUP BY e),
+f AS (
+  SELECT d.*, coalesce(ids.n, 0) AS n, ids.m FROM d LEFT JOIN ids ON d.e = ids.e
+),
+c AS (
+  SELECT
+    count(*) FILTER (WHERE contact IS NULL) AS null_contact,
+    count(*) FILTER (WHERE contact.email IS NULL) AS null_email,
+    count(*) FILTER (WHERE contact.email IS NOT NULL
+                     AND NOT regexp_full_match(contact.email, '[^@]+@[^@]+\\.[^@]+')) AS malformed_email,
+    count(*) FILTER (WHERE contact.email <> lower(contact.email)) AS uppercase_email,
+    count(*) FILTER (WHERE e IS NOT NULL AND CASE WHEN customer_id IS NULL THEN n >= 1
+                     ELSE n >= 2 OR (n = 1 AND m <> customer_id) END) AS shared_email,
+    count(*) FILTER (WHERE contact.phone IS NULL) AS null_phone,
+    count(*) FILTER (WHERE contact.address IS NULL) AS null_address,
+    count(*) FILTER (WHERE contact.address.state = '') AS empty_state
+  FROM f
+)
+UNPIVOT c ON null_contact, null_email, malformed_email, uppercase_email, shared_email, null_phone,
+  null_address, empty_state INTO NAME condition VALUE rows
+"""
+
+SESSION_ANOMALIES_SQL = f"""
+SELECT customer_id, s.session_id AS session_id, s.duration_sec AS duration_sec,
+       CASE WHEN s.duration_sec IS NULL THEN 'missing' WHEN s.duration_sec < 0 THEN 'negative'
+            ELSE 'over_a_day' END AS anomaly
+FROM ({SESSIONS_SQL})
+WHERE s.duration_sec IS NULL OR s.duration_sec < 0 OR s.duration_sec > 86400
+"""

@@ -315,3 +315,68 @@ def run_customer_360(spark: SparkSession, folder: str, table: str = CUSTOMER_360
         database_location=_warehouse(spark, db),
     )
     return spark.table(quote(result.table))
+
+
+# DuckDB statements of what the customer-360 queries return, over views named
+# like the raw tables. Rounding goes through the shortest decimal text, as
+# Spark's does.
+
+FLAT_TRANSACTIONS_SQL = """
+SELECT c.customer_id, c.name, c.region, c.signup_date,
+       c.contact.email AS email, c.contact.address.city AS city, c.contact.address.country AS country,
+       x.t.txn_id AS txn_id, x.t.amount AS txn_amount, x.t.currency AS txn_currency,
+       x.t.category AS txn_category, x.t.status AS txn_status, x.t.timestamp AS txn_timestamp,
+       c.preferences.newsletter AS newsletter_opt_in
+FROM customer_records c
+LEFT JOIN LATERAL (SELECT unnest(c.transactions) AS t) x ON true
+"""
+
+ENGAGEMENT_ROLLUP_SQL = """
+SELECT e.customer_id, e.loyalty.tier AS loyalty_tier, e.loyalty.points AS loyalty_points,
+       count(x.s.session_id)::BIGINT AS total_sessions,
+       sum(x.s.duration_sec)::BIGINT AS total_engagement_sec,
+       avg(len(x.s.pages_viewed))::DOUBLE AS avg_pages_per_session
+FROM engagement_records e
+LEFT JOIN LATERAL (SELECT unnest(e.sessions) AS s) x ON true
+GROUP BY ALL
+"""
+
+CURATED_ROWS_SQL = f"""
+WITH flat AS ({FLAT_TRANSACTIONS_SQL}),
+rollup AS ({ENGAGEMENT_ROLLUP_SQL}),
+joined AS (
+  SELECT f.customer_id, f.name, f.region, f.signup_date, f.email, f.city, f.country, f.txn_id,
+         coalesce(f.txn_amount, 0.0) AS txn_amount, f.txn_currency, f.txn_category,
+         coalesce(f.txn_status, 'unknown') AS txn_status, f.txn_timestamp, f.newsletter_opt_in,
+         coalesce(r.loyalty_tier, 'unrated') AS loyalty_tier, r.loyalty_points,
+         coalesce(r.total_sessions, 0)::BIGINT AS total_sessions,
+         coalesce(r.total_engagement_sec, 0)::BIGINT AS total_engagement_sec,
+         r.avg_pages_per_session
+  FROM flat f LEFT JOIN rollup r ON f.customer_id = r.customer_id
+  WHERE f.customer_id IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id, txn_id
+    ORDER BY txn_timestamp DESC NULLS LAST, loyalty_points DESC NULLS LAST,
+      name ASC NULLS FIRST, region ASC NULLS FIRST, signup_date ASC NULLS FIRST, email ASC NULLS FIRST,
+      city ASC NULLS FIRST, country ASC NULLS FIRST, txn_amount ASC NULLS FIRST,
+      txn_currency ASC NULLS FIRST, txn_category ASC NULLS FIRST, txn_status ASC NULLS FIRST,
+      txn_timestamp ASC NULLS FIRST, newsletter_opt_in ASC NULLS FIRST, loyalty_tier ASC NULLS FIRST,
+      loyalty_points ASC NULLS FIRST, total_sessions ASC NULLS FIRST,
+      total_engagement_sec ASC NULLS FIRST, avg_pages_per_session ASC NULLS FIRST) AS rn
+  FROM joined
+)
+SELECT * EXCLUDE (rn),
+  round(CAST(CAST((total_engagement_sec / 60) * (avg_pages_per_session + 1) AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE
+    AS engagement_score,
+  coalesce(txn_amount > 5000, false) AS is_high_value
+FROM ranked WHERE rn = 1
+"""
+
+HIGH_VALUE_SHORTLIST_SQL = f"""
+SELECT customer_id, name, region, loyalty_tier, txn_amount, engagement_score, is_high_value
+FROM ({CURATED_ROWS_SQL}) c
+WHERE is_high_value OR engagement_score > 20
+ORDER BY engagement_score DESC NULLS LAST, customer_id, txn_id
+"""

@@ -45,12 +45,17 @@ CLEAN_COLUMNS = [
 ]
 
 # Reasons a distinct raw line is rejected, in the order they are tested.
-QUARANTINE_RULES = [
-    ("null_quantity", F.col("quantity").isNull()),
-    ("null_price", F.col("price").isNull()),
-    ("zero_quantity", F.col("quantity") == 0),
-    ("negative_price", F.col("price") < 0),
-]
+QUARANTINE_REASONS = ["null_quantity", "null_price", "zero_quantity", "negative_price"]
+
+
+def quarantine_rules() -> list[tuple[str, Column]]:
+    """(reason, condition) pairs in the order they are tested."""
+    return [
+        ("null_quantity", F.col("quantity").isNull()),
+        ("null_price", F.col("price").isNull()),
+        ("zero_quantity", F.col("quantity") == 0),
+        ("negative_price", F.col("price") < 0),
+    ]
 
 
 def read_retail_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +112,7 @@ def clean_retail(raw: DataFrame) -> DataFrame:
 def quarantine_distinct_lines(distinct_raw: DataFrame) -> DataFrame:
     """Distinct raw lines cleaning rejects, with the first rule each fails."""
     reason = None
-    for name, cond in QUARANTINE_RULES:
+    for name, cond in quarantine_rules():
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     return distinct_raw.where(~F.coalesce(is_valid_line(), F.lit(False))).select(
         *schemas.RETAIL_COLUMNS, reason.alias("reason")
@@ -282,3 +287,74 @@ def run_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return top_customers(run_clean_retail(spark, folder))
 
 
+
+
+# DuckDB statements of what the retail queries return, over a view named
+# retail_lines. Rounding goes through the shortest decimal text, as Spark's does.
+
+DISTINCT_LINES_SQL = """
+SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+FROM retail_lines
+"""
+
+CLEAN_LINES_SQL = f"""
+SELECT invoice AS invoice_id, stock_code AS product_id, description AS product_name, quantity,
+       try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') AS invoice_date, price AS unit_price,
+       CASE WHEN customer_id IS NULL THEN 'UNKNOWN'
+            WHEN customer_id = floor(customer_id) THEN CAST(CAST(customer_id AS HUGEINT) AS VARCHAR)
+            ELSE CAST(customer_id AS VARCHAR) END AS customer_id,
+       country,
+       round(CAST(CAST(quantity * price AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS total_amount
+FROM ({DISTINCT_LINES_SQL}) d
+WHERE quantity IS NOT NULL AND price IS NOT NULL AND quantity <> 0 AND price >= 0
+"""
+
+QUARANTINE_SQL = f"""
+SELECT *, CASE WHEN quantity IS NULL THEN 'null_quantity' WHEN price IS NULL THEN 'null_price'
+               WHEN quantity = 0 THEN 'zero_quantity' ELSE 'negative_price' END AS reason
+FROM ({DISTINCT_LINES_SQL}) d
+WHERE quantity IS NULL OR price IS NULL OR quantity = 0 OR price < 0
+"""
+
+QUALITY_REPORT_SQL = """
+WITH c AS (
+  SELECT
+    (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM retail_lines)))::BIGINT AS repeated_row,
+    count(*) FILTER (WHERE quantity IS NULL) AS null_quantity,
+    count(*) FILTER (WHERE quantity = 0) AS zero_quantity,
+    count(*) FILTER (WHERE price IS NULL) AS null_price,
+    count(*) FILTER (WHERE price = 0) AS zero_price,
+    count(*) FILTER (WHERE price < 0) AS negative_price,
+    count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+    count(*) FILTER (WHERE description IS NULL) AS null_description,
+    count(*) FILTER (WHERE country IS NULL) AS null_country,
+    count(*) FILTER (WHERE try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') IS NULL) AS bad_date,
+    count(*) FILTER (WHERE starts_with(invoice, 'C')) AS cancellation
+  FROM retail_lines
+)
+UNPIVOT c ON repeated_row, null_quantity, zero_quantity, null_price, zero_price, negative_price,
+  null_customer, null_description, null_country, bad_date, cancellation INTO NAME condition VALUE rows
+"""
+
+ROW_AUDIT_SQL = f"""
+SELECT 'raw' AS stage, count(*) AS rows FROM retail_lines
+UNION ALL SELECT 'distinct', count(*) FROM ({DISTINCT_LINES_SQL})
+UNION ALL SELECT 'clean', count(*) FROM ({CLEAN_LINES_SQL})
+UNION ALL SELECT 'published', count(*) FROM ({CLEAN_LINES_SQL})
+"""
+
+TOP_COUNTRIES_SQL = f"""
+SELECT country, count(*) AS transaction_count FROM ({CLEAN_LINES_SQL})
+GROUP BY country ORDER BY transaction_count DESC, country ASC NULLS FIRST LIMIT 10
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT customer_id, round(sum(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 12))), 2)::DOUBLE AS total_spending
+FROM ({CLEAN_LINES_SQL}) WHERE customer_id <> 'UNKNOWN'
+GROUP BY customer_id ORDER BY total_spending DESC, customer_id LIMIT 10
+"""
+
+PUBLISHED_LINES_SQL = f"""
+SELECT invoice_id, product_id, product_name, quantity, invoice_date, unit_price, customer_id, total_amount, country
+FROM ({CLEAN_LINES_SQL})
+"""

@@ -265,7 +265,8 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     window (see ``lakecurate.operators.ranking``).
     """
     lines = _known(_dated(clean))
-    latest = scalar(lines, F.max("invoice_date"))
+    # The latest instant travels to the driver as exact epoch microseconds.
+    latest = scalar(lines, F.max(F.unix_micros("invoice_date")))
     per = lines.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last"),
         F.countDistinct(F.when(~starts_with_c("invoice_id"), F.col("invoice_id"))).alias("frequency"),
@@ -273,9 +274,7 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     )
     per = per.select(
         "customer_id",
-        F.floor(
-            (F.unix_micros(F.lit(latest).cast("timestamp")) - F.unix_micros("last")) / F.lit(86_400_000_000)
-        ).cast("int").alias("recency_days"),
+        F.floor((F.lit(latest) - F.unix_micros("last")) / F.lit(86_400_000_000)).cast("int").alias("recency_days"),
         "frequency",
         "c",
     )
@@ -416,3 +415,166 @@ def run_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stock_code_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return stock_code_descriptions(read_retail_lines(spark, folder))
+
+
+# DuckDB statements of what the reports return, over a view named retail_lines.
+
+from lakecurate.plans.retail import CLEAN_LINES_SQL
+
+_MONEY = "round(sum(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 12))), 2)::DOUBLE"
+
+INVOICE_TOTALS_SQL = f"""
+SELECT invoice_id, min(customer_id) AS customer_id, min(country) AS country, min(invoice_date) AS invoice_time,
+       count(*) AS lines, sum(quantity)::BIGINT AS items, {_MONEY} AS total,
+       starts_with(invoice_id, 'C') AS is_cancellation
+FROM ({CLEAN_LINES_SQL}) GROUP BY invoice_id
+"""
+
+COUNTRY_MONTHLY_REVENUE_SQL = f"""
+SELECT country, date_trunc('month', invoice_date)::DATE AS month, {_MONEY} AS revenue,
+       count(DISTINCT invoice_id) AS invoices,
+       count(DISTINCT customer_id) FILTER (WHERE customer_id <> 'UNKNOWN') AS customers,
+       count(*) FILTER (WHERE quantity < 0) AS return_lines
+FROM ({CLEAN_LINES_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_REVENUE_ROLLING_SQL = f"""
+WITH d AS (
+  SELECT invoice_date::DATE AS day, sum(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 12))) AS r,
+         count(*) AS lines
+  FROM ({CLEAN_LINES_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1
+)
+SELECT a.day, round(a.r, 2)::DOUBLE AS revenue, a.lines,
+       round((SELECT sum(b.r) FROM d b WHERE b.day BETWEEN a.day - 6 AND a.day), 2)::DOUBLE AS rolling_7d_revenue
+FROM d a
+"""
+
+TOP_PRODUCTS_BY_COUNTRY_SQL = f"""
+SELECT country, rank, product_id, units FROM (
+  SELECT country, product_id, units,
+         row_number() OVER (PARTITION BY country ORDER BY units DESC, product_id)::INTEGER AS rank
+  FROM (SELECT country, product_id, sum(quantity)::BIGINT AS units FROM ({CLEAN_LINES_SQL})
+        WHERE quantity > 0 GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = f"""
+SELECT country, rank, customer_id, spending FROM (
+  SELECT country, customer_id, spending,
+         row_number() OVER (PARTITION BY country ORDER BY spending DESC, customer_id)::INTEGER AS rank
+  FROM (SELECT country, customer_id, {_MONEY} AS spending FROM ({CLEAN_LINES_SQL})
+        WHERE customer_id <> 'UNKNOWN' GROUP BY 1, 2)
+) WHERE rank <= 5
+"""
+
+PRODUCT_RETURN_RATES_SQL = f"""
+SELECT product_id, units_sold, units_returned,
+       CASE WHEN units_sold = 0 THEN NULL ELSE units_returned::DOUBLE / units_sold END AS return_rate
+FROM (SELECT product_id,
+             coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0)::BIGINT AS units_sold,
+             coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0)::BIGINT AS units_returned
+      FROM ({CLEAN_LINES_SQL}) GROUP BY product_id)
+"""
+
+WEEKDAY_HOUR_SALES_SQL = f"""
+SELECT isodow(invoice_date)::INTEGER AS weekday, hour(invoice_date)::INTEGER AS hour, count(*) AS lines,
+       {_MONEY} AS revenue
+FROM ({CLEAN_LINES_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+SELECT product_id, day, previous_price, price FROM (
+  SELECT product_id, day, price, lag(price) OVER (PARTITION BY product_id ORDER BY day) AS previous_price
+  FROM (SELECT product_id, invoice_date::DATE AS day, min(unit_price) AS price FROM ({CLEAN_LINES_SQL})
+        WHERE quantity > 0 AND unit_price > 0 AND invoice_date IS NOT NULL GROUP BY 1, 2)
+) WHERE previous_price IS NOT NULL AND previous_price <> price
+"""
+
+REPEAT_CUSTOMER_RATE_SQL = f"""
+SELECT country, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*) AS repeat_rate
+FROM (SELECT country, customer_id, count(DISTINCT invoice_id) AS n FROM ({CLEAN_LINES_SQL})
+      WHERE customer_id <> 'UNKNOWN' AND NOT starts_with(invoice_id, 'C') GROUP BY 1, 2)
+GROUP BY country
+"""
+
+INVOICE_SIZE_HISTOGRAM_SQL = f"""
+SELECT CASE WHEN n = 1 THEN '1' WHEN n <= 5 THEN '2-5' WHEN n <= 10 THEN '6-10' WHEN n <= 20 THEN '11-20'
+            WHEN n <= 50 THEN '21-50' WHEN n <= 100 THEN '51-100' ELSE '101+' END AS bucket,
+       count(*) AS invoices
+FROM (SELECT invoice_id, count(*) AS n FROM ({CLEAN_LINES_SQL}) WHERE NOT starts_with(invoice_id, 'C')
+      GROUP BY invoice_id)
+GROUP BY 1
+"""
+
+COUNTRY_REVENUE_SHARE_SQL = f"""
+WITH c AS (SELECT country, sum(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 12))) AS r
+           FROM ({CLEAN_LINES_SQL}) GROUP BY country),
+s AS (SELECT country, r, r::DOUBLE / (SELECT sum(r) FROM c)::DOUBLE AS share FROM c)
+SELECT country, round(r, 2)::DOUBLE AS revenue, share,
+       row_number() OVER (ORDER BY r DESC, country ASC NULLS FIRST)::INTEGER AS position,
+       sum(share) OVER (ORDER BY r DESC, country ASC NULLS FIRST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
+FROM s
+"""
+
+STOCK_CODE_DESCRIPTIONS_SQL = """
+WITH t AS (SELECT stock_code, trim(description) AS t, count(*) AS n FROM retail_lines
+           WHERE description IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT stock_code, t AS description FROM (
+           SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY n DESC, t) AS rn FROM t) WHERE rn = 1)
+SELECT s.stock_code, b.description, s.variants, s.lines
+FROM (SELECT stock_code, count(DISTINCT description) AS variants, count(*) AS lines FROM retail_lines
+      GROUP BY stock_code) s
+LEFT JOIN best b ON s.stock_code = b.stock_code
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS month FROM ({CLEAN_LINES_SQL})
+           WHERE quantity > 0 AND invoice_date IS NOT NULL AND customer_id <> 'UNKNOWN'),
+c AS (SELECT customer_id, min(month) AS cohort FROM a GROUP BY customer_id),
+m AS (SELECT c.cohort, (date_diff('month', c.cohort, a.month))::INTEGER AS months_since, count(*) AS active_customers
+      FROM a JOIN c USING (customer_id) GROUP BY 1, 2),
+z AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT m.cohort, m.months_since, m.active_customers, z.cohort_size,
+       m.active_customers::DOUBLE / z.cohort_size AS retention
+FROM m JOIN z USING (cohort)
+"""
+
+CUSTOMER_RFM_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_LINES_SQL}) WHERE invoice_date IS NOT NULL AND customer_id <> 'UNKNOWN'),
+p AS (
+  SELECT customer_id,
+         (epoch_us((SELECT max(invoice_date) FROM l)) - epoch_us(max(invoice_date))) // 86400000000 AS rd,
+         count(DISTINCT invoice_id) FILTER (WHERE NOT starts_with(invoice_id, 'C')) AS frequency,
+         sum(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 12))) AS m
+  FROM l GROUP BY customer_id
+),
+n AS (SELECT count(*) AS n FROM p)
+SELECT customer_id, rd::INTEGER AS recency_days, frequency, round(m, 2)::DOUBLE AS monetary,
+       (1 + floor(5 * (rank() OVER (ORDER BY rd DESC) - 1) / (SELECT n FROM n)))::INTEGER AS r_score,
+       (1 + floor(5 * (rank() OVER (ORDER BY frequency ASC) - 1) / (SELECT n FROM n)))::INTEGER AS f_score,
+       (1 + floor(5 * (rank() OVER (ORDER BY m ASC) - 1) / (SELECT n FROM n)))::INTEGER AS m_score
+FROM p
+"""
+
+CANCELLATION_MATCHING_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_LINES_SQL}) WHERE invoice_date IS NOT NULL),
+r AS (SELECT invoice_id, product_id, customer_id, invoice_date, quantity FROM l
+      WHERE quantity < 0 AND customer_id <> 'UNKNOWN'),
+p AS (SELECT customer_id, product_id, invoice_date, invoice_id FROM l WHERE quantity > 0)
+SELECT r.invoice_id AS return_invoice, r.product_id, r.customer_id, r.invoice_date AS return_date,
+       r.quantity AS return_quantity,
+       (SELECT p.invoice_id FROM p WHERE p.customer_id = r.customer_id AND p.product_id = r.product_id
+          AND p.invoice_date <= r.invoice_date ORDER BY p.invoice_date DESC, p.invoice_id DESC LIMIT 1)
+         AS purchase_invoice,
+       (SELECT p.invoice_date FROM p WHERE p.customer_id = r.customer_id AND p.product_id = r.product_id
+          AND p.invoice_date <= r.invoice_date ORDER BY p.invoice_date DESC, p.invoice_id DESC LIMIT 1)
+         AS purchase_date
+FROM r
+"""
+
+HEAVY_HITTER_PRODUCTS_SQL = f"""
+SELECT product_id, count(*) AS lines_estimate FROM ({CLEAN_LINES_SQL}) GROUP BY product_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM ({CLEAN_LINES_SQL}))
+"""
