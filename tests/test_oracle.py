@@ -73,3 +73,10 @@ def test_matches_duckdb(spark, sf001, name):
     run, sql = CASES[name]
     got = run(spark, sf001)
     assert_same_rows(spark_rows(got), duck_rows(duck(sf001), sql))
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_duckdb_on_dirty_tables(spark, odd_dir, name):
+    run, sql = CASES[name]
+    got = run(spark, odd_dir)
+    assert_same_rows(spark_rows(got), duck_rows(duck(odd_dir), sql))
