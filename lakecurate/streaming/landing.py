@@ -103,10 +103,13 @@ def merge_versions(current: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a batch has written the table (its folder has partition folders)."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    if not fs.exists(hpath):
+        return False
+    return any(st.getPath().getName().startswith("key_bucket=") for st in fs.listStatus(hpath))
 
 
 def _batch_writer(paths: LandingStreamPaths, buckets: int):
