@@ -199,6 +199,12 @@ def create_profile_table(spark: SparkSession, table: str, base_docs: DataFrame,
     rows.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE FORMATTED {quote(table)}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
+
+
 def refresh_customer_360(
     spark: SparkSession,
     table: str,
@@ -210,10 +216,11 @@ def refresh_customer_360(
     """Rewrite the published customer-360 table for customers with updates.
 
     Only region partitions that hold an updated customer's old or new rows are
-    replaced (dynamic partition overwrite); inside them the rows of other
-    customers are copied unchanged, load time included, and the updated
-    customers' old rows are dropped wherever they were. The new partition
-    contents are staged first, so the table is not read while overwritten.
+    replaced (a dynamic partition overwrite of the table's files); inside them
+    the rows of other customers are copied unchanged, load time included, and
+    the updated customers' old rows are dropped wherever they were. The new
+    partition contents are staged first, so the table is not read while it is
+    overwritten. A partition left with no rows is dropped from the table.
     """
     run_ts = run_ts or run_timestamp()
     updated = profiles.where(F.col("source") == "api").select(*DOC_FIELDS)
@@ -229,8 +236,22 @@ def refresh_customer_360(
         .alias("c")
         .join(regions.alias("r"), F.col("c.region").eqNullSafe(F.col("r.region")), "left_semi")
     )
-    staged = parquet_stage(kept.unionByName(fresh), f"{staging}/refreshed_partitions")
-    return insert_by_name(staged, table, partition_cols=["region"], dynamic=True)
+    staged = parquet_stage(kept.unionByName(fresh).select(*current.columns), f"{staging}/refreshed_partitions")
+    # Partition values are a small bounded set (one per region).
+    touched = {r["region"] for r in parquet_stage(regions, f"{staging}/regions").collect()}
+    written = {r["region"] for r in staged.select("region").distinct().collect()}
+    (
+        staged.hint("rebalance", "region").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("region")
+        .parquet(table_location(spark, table))
+    )
+    spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
+    for region in sorted(r for r in touched - written if r):
+        value = region.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION (region = '{value}')")
+    spark.sql(f"REFRESH TABLE {quote(table)}")
+    return spark.table(quote(table))
 
 
 CUSTOMER_360_REFRESH_TABLE = "customer360.curated_customers_refreshed"

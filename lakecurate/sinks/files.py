@@ -103,13 +103,11 @@ def insert_by_name(
     table: str,
     partition_cols: Sequence[str] = (),
     overwrite: bool = True,
-    dynamic: bool = False,
 ) -> DataFrame:
     """Insert into a declared table matching columns by name, casting to its types.
 
     ``insertInto`` matches by position, so the frame is first reordered and
-    cast to the table's declared columns. With ``dynamic`` only the partitions
-    present in ``df`` are replaced.
+    cast to the table's declared columns.
     """
     spark = df.sparkSession
     target = spark.table(quote(table)).schema
@@ -119,8 +117,5 @@ def insert_by_name(
     conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
     if partition_cols:
         conformed = conformed.hint("rebalance", *partition_cols)
-    writer = conformed.write
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.insertInto(quote(table), overwrite=overwrite)
+    conformed.write.insertInto(quote(table), overwrite=overwrite)
     return spark.table(quote(table))
