@@ -316,3 +316,34 @@ def run_fetch_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     urls = read_api_responses(spark, folder).select("url").distinct()
     landed = parquet_stage(fetch_urls(urls), f"{run_folder(spark, 'fetch_api_pages')}/fetched")
     return landed
+
+
+# DuckDB statement of the parsed documents over a view named api_responses.
+
+_DOC_STRUCTURE = (
+    '{"customer_id": "VARCHAR", "name": "VARCHAR", "region": "VARCHAR", "signup_date": "VARCHAR", '
+    '"contact": {"email": "VARCHAR", "phone": "VARCHAR", '
+    '"address": {"city": "VARCHAR", "state": "VARCHAR", "country": "VARCHAR", "zip": "VARCHAR"}}, '
+    '"transactions": [{"txn_id": "VARCHAR", "amount": "DOUBLE", "currency": "VARCHAR", "category": "VARCHAR", '
+    '"timestamp": "VARCHAR", "status": "VARCHAR"}], '
+    '"preferences": {"newsletter": "BOOLEAN", "channels": ["VARCHAR"]}}'
+)
+
+PARSED_DOCUMENTS_SQL = f"""
+WITH ok AS (
+  SELECT request_id, fetched_at, body::JSON AS j FROM api_responses
+  WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+),
+arr AS (
+  SELECT request_id, fetched_at,
+         CASE WHEN json_type(j) = 'ARRAY' THEN from_json(j, '["JSON"]') ELSE [j] END AS docs
+  FROM ok WHERE json_type(j) IN ('ARRAY', 'OBJECT')
+),
+one AS (
+  SELECT request_id, fetched_at, (i - 1)::INTEGER AS doc_index, from_json(docs[i], '{_DOC_STRUCTURE}') AS d
+  FROM arr, range(1, len(docs) + 1) t(i)
+)
+SELECT request_id, fetched_at, doc_index, d.customer_id, d.name, d.region, d.signup_date, d.contact,
+       d.transactions, d.preferences
+FROM one
+"""

@@ -40,3 +40,26 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 def run_customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     work_root(spark)
     return customer_identity_clusters(read_customers(spark, folder))
+
+
+# DuckDB statement of the clusters over a view named customer_records: the
+# closure of the shared-contact relation, computed recursively.
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE keys AS (
+  SELECT customer_id, 'e:' || lower(trim(contact.email)) AS k FROM customer_records
+  WHERE customer_id IS NOT NULL AND contact.email IS NOT NULL AND lower(trim(contact.email)) <> ''
+  UNION
+  SELECT customer_id, 'p:' || contact.phone FROM customer_records
+  WHERE customer_id IS NOT NULL AND contact.phone IS NOT NULL
+),
+edges AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM keys a JOIN keys b USING (k)),
+ids AS (SELECT DISTINCT customer_id FROM customer_records WHERE customer_id IS NOT NULL),
+reach(id, other) AS (
+  SELECT customer_id, customer_id FROM ids
+  UNION
+  SELECT r.id, e.dst FROM reach r JOIN edges e ON r.other = e.src
+)
+SELECT id AS customer_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size
+FROM reach GROUP BY id
+"""

@@ -83,3 +83,27 @@ def run_country_revenue_monitor(spark: SparkSession, raw_lines: DataFrame, sink:
     q = start_complete_to_parquet(country_hour_revenue(dedup_clean_stream(raw_lines)), sink, checkpoint)
     q.awaitTermination()
     return country_hour_view(spark.read.parquet(sink))
+
+
+# DuckDB statements of the final monitor tables, over views named like the raw
+# tables: the streams must end equal to these batch counts.
+
+from lakecurate.plans.retail import CLEAN_LINES_SQL
+
+STATUS_WINDOWS_SQL = """
+WITH c AS (
+  SELECT date_trunc('hour', fetched_at) AS window_start, status, count(*) AS responses
+  FROM api_responses GROUP BY 1, 2
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, status, responses,
+       (sum(CASE WHEN status >= 400 THEN responses ELSE 0 END) OVER (PARTITION BY window_start))::DOUBLE
+         / sum(responses) OVER (PARTITION BY window_start) AS error_share
+FROM c
+"""
+
+COUNTRY_HOUR_REVENUE_SQL = f"""
+SELECT country, date_trunc('hour', invoice_date) AS window_start,
+       date_trunc('hour', invoice_date) + INTERVAL 1 HOUR AS window_end, count(*) AS lines,
+       round(sum(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38, 12))), 2)::DOUBLE AS revenue
+FROM ({CLEAN_LINES_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -2,7 +2,9 @@
 
 import pytest
 
-from lakecurate.plans import baskets, customer_reports, customers, retail, retail_reports, sheets
+from lakecurate.plans import api, baskets, customer_reports, customers, identity, retail, retail_reports, sheets
+from lakecurate.streaming import jobs as streaming_jobs
+from lakecurate.streaming import monitors
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -65,6 +67,12 @@ CASES = {
     "sheet_row_counts": (sheets.run_sheet_row_counts, sheets.SHEET_ROW_COUNTS_SQL),
     "workbook_header_audit": (sheets.run_workbook_header_audit, sheets.WORKBOOK_HEADER_AUDIT_SQL),
     "consolidate_sheets": (sheets.run_consolidate_sheets, sheets.CONSOLIDATED_ROWS_SQL),
+    "customer_identity_clusters": (
+        identity.run_customer_identity_clusters, identity.CUSTOMER_IDENTITY_CLUSTERS_SQL),
+    "api_landing_ingest": (api.run_api_landing_ingest, api.PARSED_DOCUMENTS_SQL),
+    "api_status_windows": (streaming_jobs.run_api_status_windows, monitors.STATUS_WINDOWS_SQL),
+    "streaming_country_revenue": (streaming_jobs.run_streaming_country_revenue, monitors.COUNTRY_HOUR_REVENUE_SQL),
+    "retail_stream_ingest": (streaming_jobs.run_retail_stream_ingest, retail.CLEAN_LINES_SQL),
 }
 
 
