@@ -209,9 +209,14 @@ def contact_quality_report(customers: DataFrame) -> DataFrame:
         .groupBy(norm.alias("__e"))
         .agg(F.countDistinct("customer_id").alias("__ids"), F.min("customer_id").alias("__min"))
     )
-    docs = customers.select(
-        "customer_id", "contact", norm.alias("__e")
-    ).join(per_email, "__e", "left")
+    # Documents without an email skip the join, so their NULL key never piles
+    # up in one shuffle partition.
+    base = customers.select("customer_id", "contact", norm.alias("__e"))
+    docs = base.where(F.col("__e").isNotNull()).join(per_email, "__e", "left").unionByName(
+        base.where(F.col("__e").isNull()).select(
+            "*", F.lit(None).cast("bigint").alias("__ids"), F.lit(None).cast("string").alias("__min")
+        )
+    )
     cid = F.col("customer_id")
     ids = F.coalesce(F.col("__ids"), F.lit(0))
     shared = F.when(cid.isNull(), ids >= 1).otherwise((ids >= 2) | ((ids == 1) & (F.col("__min") != cid)))

@@ -207,7 +207,7 @@ def retail_job(
     The distinct raw lines are staged once, counted as they are written, and
     both the clean lines and the quarantine derive from them without another
     shuffle. The clean lines are staged, exported as CSV and published from
-    the staged files; the published row count comes from the table itself.
+    the staged files; the published row count is counted as the table is written.
     """
     export = export or f"{staging}/export_csv"
     obs_raw = Observation("raw")
@@ -227,12 +227,15 @@ def retail_job(
     csv_export(clean, export)
     if "." in table:
         ensure_database(spark, table.split(".")[0], database_location)
-    published = publish_partitioned(country_last(clean), table, "country")
+    obs_published = Observation("published")
+    publish_partitioned(
+        country_last(clean).observe(obs_published, F.count(F.lit(1)).alias("rows")), table, "country"
+    )
     counts = {
         "raw": obs_raw.get["rows"],
         "distinct": obs_distinct.get["rows"],
         "clean": obs_clean.get["rows"],
-        "published": published.count(),
+        "published": obs_published.get["rows"],
     }
     return RetailRun(table=table, staging=staging, export=export, quarantine=quarantine_path, counts=counts)
 

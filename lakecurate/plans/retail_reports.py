@@ -239,7 +239,8 @@ def cancellation_matching(clean: DataFrame) -> DataFrame:
         F.col("invoice_date").alias("return_date"),
         F.col("quantity").alias("return_quantity"),
     )
-    purchases = dated.where(F.col("quantity") > 0).select(
+    # Only known customers' purchases can match a return; UNKNOWN would be a hot key.
+    purchases = _known(dated).where(F.col("quantity") > 0).select(
         "customer_id", "product_id", "invoice_date", F.col("invoice_id").alias("purchase_invoice"),
         F.col("invoice_date").alias("purchase_date"),
     )
@@ -265,22 +266,22 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     window (see ``lakecurate.operators.ranking``).
     """
     lines = _known(_dated(clean))
-    # The latest instant travels to the driver as exact epoch microseconds.
-    latest = scalar(lines, F.max(F.unix_micros("invoice_date")))
     per = lines.groupBy("customer_id").agg(
-        F.max("invoice_date").alias("last"),
+        F.unix_micros(F.max("invoice_date")).alias("last"),
         F.countDistinct(F.when(~starts_with_c("invoice_id"), F.col("invoice_id"))).alias("frequency"),
         F.sum(cents("total_amount")).alias("c"),
     )
+    # One row per customer, reused by three rankings: compute it once.
+    per = per.checkpoint()
+    # The latest instant and the customer count reach the driver as two numbers.
+    stats = per.agg(F.max("last").alias("latest"), F.count(F.lit(1)).alias("n")).first()
+    latest, n = stats["latest"], stats["n"]
     per = per.select(
         "customer_id",
-        F.floor((F.lit(latest) - F.unix_micros("last")) / F.lit(86_400_000_000)).cast("int").alias("recency_days"),
+        F.floor((F.lit(latest) - F.col("last")) / F.lit(86_400_000_000)).cast("int").alias("recency_days"),
         "frequency",
         "c",
     )
-    # One row per customer, reused by three rankings: compute it once.
-    per = per.checkpoint()
-    n = scalar(per, F.count(F.lit(1)))
     # About RANK_BUCKET_ROWS customers per ranking bucket.
     buckets = max(1, min(1024, n // RANK_BUCKET_ROWS))
     per = with_global_rank(per, "recency_days", "__rr", ascending=False, buckets=buckets)
