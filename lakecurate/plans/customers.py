@@ -19,7 +19,7 @@ from lakecurate.functions.columns import engagement_score, threshold_flag
 from lakecurate.operators.cleanse import dedup_by_key, fill_defaults, require_not_null
 from lakecurate.operators.nested import project_paths, unnest_outer
 from lakecurate.operators.relational import enrich_left
-from lakecurate.session import job_folder, run_folder, run_timestamp
+from lakecurate.session import job_folder, run_concurrently, run_folder, run_timestamp
 from lakecurate.sinks.files import ensure_database, parquet_stage, publish_partitioned
 from lakecurate.sources.files import quote, read_table
 
@@ -246,7 +246,8 @@ def customer_360(
 ) -> Customer360Run:
     """Run the job: stage both intermediates and the curated rows, then publish.
 
-    Each stage is written once as Parquet and read back, so the curated rows
+    The two intermediates are staged by concurrent jobs. Each stage is written
+    once as Parquet and read back, so the curated rows
     are computed once and the staged result and the table share one
     ``load_timestamp``. Records that are entirely NULL (what a malformed or
     schema-violating JSON line becomes) are counted while staging, without an
@@ -261,8 +262,10 @@ def customer_360(
     engagement_o = engagement.observe(
         obs_e, F.count(F.lit(1)).alias("records"), F.count_if(_all_null(engagement)).alias("malformed")
     )
-    flat = parquet_stage(flatten_transactions(customers_o), f"{staging}/flat_transactions")
-    rollup = parquet_stage(engagement_rollup(engagement_o), f"{staging}/engagement_rollup")
+    flat, rollup = run_concurrently(
+        lambda: parquet_stage(flatten_transactions(customers_o), f"{staging}/flat_transactions"),
+        lambda: parquet_stage(engagement_rollup(engagement_o), f"{staging}/engagement_rollup"),
+    )
     curated = parquet_stage(curate_customers(flat, rollup, run_ts, threshold), f"{staging}/curated")
     if "." in table:
         ensure_database(spark, table.split(".")[0], database_location)

@@ -26,7 +26,7 @@ from lakecurate.functions.columns import (
 )
 from lakecurate.operators.cleanse import rename_columns
 from lakecurate.operators.relational import top_k
-from lakecurate.session import job_folder, run_folder
+from lakecurate.session import job_folder, run_concurrently, run_folder
 from lakecurate.sinks.files import csv_export, ensure_database, parquet_stage, publish_partitioned
 from lakecurate.sources.files import csv_scan, quote, read_table
 
@@ -204,36 +204,37 @@ def retail_job(
 ) -> RetailRun:
     """Run the retail job.
 
-    The distinct raw lines are staged once, counted as they are written, and
-    both the clean lines and the quarantine derive from them without another
-    shuffle. The clean lines are staged, exported as CSV and published from
-    the staged files; the published row count is counted as the table is written.
+    Whether a line is valid depends only on the line, so valid and rejected
+    lines deduplicate independently: the clean lines are computed with the
+    validity filter pushed into the scan, below the deduplication, and staged
+    once; the quarantine deduplicates only the rejected lines. Distinct lines
+    are the clean plus the quarantined ones. The raw count of a Parquet
+    source comes from file footers. The quarantine, the CSV export and the
+    published table are then written from staged files by concurrent jobs,
+    and every count is taken while its rows are written.
     """
     export = export or f"{staging}/export_csv"
-    obs_raw = Observation("raw")
-    obs_distinct = Observation("distinct")
     obs_clean = Observation("clean")
-    distinct = (
-        raw.select(*schemas.RETAIL_COLUMNS)
-        .observe(obs_raw, F.count(F.lit(1)).alias("rows"))
-        .distinct()
-        .observe(obs_distinct, F.count(F.lit(1)).alias("rows"))
+    obs_quarantine = Observation("quarantine")
+    obs_published = Observation("published")
+    raw_rows = raw.count()
+    clean = parquet_stage(
+        clean_retail(raw).observe(obs_clean, F.count(F.lit(1)).alias("rows")), f"{staging}/clean_lines"
     )
-    distinct = parquet_stage(distinct, f"{staging}/distinct_lines")
-    clean = clean_distinct_lines(distinct).observe(obs_clean, F.count(F.lit(1)).alias("rows"))
-    clean = parquet_stage(clean, f"{staging}/clean_lines")
     quarantine_path = f"{staging}/quarantine"
-    quarantine_distinct_lines(distinct).write.mode("overwrite").parquet(quarantine_path)
-    csv_export(clean, export)
     if "." in table:
         ensure_database(spark, table.split(".")[0], database_location)
-    obs_published = Observation("published")
-    publish_partitioned(
-        country_last(clean).observe(obs_published, F.count(F.lit(1)).alias("rows")), table, "country"
+    run_concurrently(
+        lambda: retail_quarantine(raw).observe(obs_quarantine, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite").parquet(quarantine_path),
+        lambda: csv_export(clean, export),
+        lambda: publish_partitioned(
+            country_last(clean).observe(obs_published, F.count(F.lit(1)).alias("rows")), table, "country"
+        ),
     )
     counts = {
-        "raw": obs_raw.get["rows"],
-        "distinct": obs_distinct.get["rows"],
+        "raw": raw_rows,
+        "distinct": obs_clean.get["rows"] + obs_quarantine.get["rows"],
         "clean": obs_clean.get["rows"],
         "published": obs_published.get["rows"],
     }

@@ -66,3 +66,21 @@ def local_path(path: str) -> str | None:
 def run_timestamp() -> datetime:
     """One load instant per run, fixed on the driver before any action."""
     return datetime.now(timezone.utc).replace(tzinfo=timezone.utc)
+
+
+def run_concurrently(*actions):
+    """Run independent Spark actions as concurrent jobs; return their results.
+
+    Each action is submitted from its own driver thread, so the scheduler can
+    fill free executor slots with tasks of all of them. The first failure is
+    raised after every action has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
