@@ -161,3 +161,27 @@ def run_landing_ingest(spark: SparkSession, responses: DataFrame, paths: Landing
     """Process all available responses, then return the current transactions."""
     start_landing_ingest(responses, paths).awaitTermination()
     return read_transactions(spark, paths)
+
+
+# DuckDB statement of the final transaction table over a view named
+# api_responses: the newest element per (customer_id, txn_id) of all parsed
+# documents.
+
+from lakecurate.plans.api import PARSED_DOCUMENTS_SQL
+
+CURRENT_TRANSACTIONS_SQL = f"""
+WITH d AS ({PARSED_DOCUMENTS_SQL}),
+e AS (
+  SELECT d.customer_id, d.request_id, d.fetched_at, d.doc_index, i AS pos, d.transactions[i] AS t
+  FROM d, range(1, coalesce(len(d.transactions), 0) + 1) r(i)
+  WHERE d.customer_id IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, t.txn_id
+                               ORDER BY fetched_at DESC, request_id DESC, doc_index DESC, pos DESC) AS rn
+  FROM e WHERE t.txn_id IS NOT NULL
+)
+SELECT customer_id, t.txn_id AS txn_id, t.amount AS amount, t.currency AS currency, t.category AS category,
+       t.timestamp AS txn_timestamp, t.status AS status, request_id, fetched_at
+FROM ranked WHERE rn = 1
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from lakecurate.plans import api, baskets, customer_reports, customers, identity, retail, retail_reports, sheets
 from lakecurate.streaming import jobs as streaming_jobs
-from lakecurate.streaming import monitors
+from lakecurate.streaming import landing, monitors
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -73,6 +73,7 @@ CASES = {
     "api_status_windows": (streaming_jobs.run_api_status_windows, monitors.STATUS_WINDOWS_SQL),
     "streaming_country_revenue": (streaming_jobs.run_streaming_country_revenue, monitors.COUNTRY_HOUR_REVENUE_SQL),
     "retail_stream_ingest": (streaming_jobs.run_retail_stream_ingest, retail.CLEAN_LINES_SQL),
+    "landing_stream_ingest": (streaming_jobs.run_landing_stream_ingest, landing.CURRENT_TRANSACTIONS_SQL),
 }
 
 
