@@ -21,7 +21,7 @@ from lakecurate.operators.nested import project_paths, unnest_outer
 from lakecurate.operators.relational import enrich_left
 from lakecurate.session import job_folder, run_concurrently, run_folder, run_timestamp
 from lakecurate.sinks.files import ensure_database, parquet_stage, publish_partitioned
-from lakecurate.sources.files import quote, read_table
+from lakecurate.sources.files import CORRUPT_COLUMN, json_scan, quote, read_table
 
 HIGH_VALUE_THRESHOLD = 5000.0
 
@@ -224,6 +224,32 @@ def _all_null(df: DataFrame):
     return cond
 
 
+def _counted(df: DataFrame, obs: Observation) -> DataFrame:
+    """Count records and malformed records while they flow; drop the malformed.
+
+    A JSON scan with a declared schema marks a malformed line in its corrupt
+    record column; other sources count records that are entirely NULL.
+    """
+    if CORRUPT_COLUMN in df.columns:
+        bad = F.col(CORRUPT_COLUMN).isNotNull()
+        return (
+            df.observe(obs, F.count(F.lit(1)).alias("records"), F.count_if(bad).alias("malformed"))
+            .where(~bad)
+            .drop(CORRUPT_COLUMN)
+        )
+    return df.observe(obs, F.count(F.lit(1)).alias("records"), F.count_if(_all_null(df)).alias("malformed"))
+
+
+def read_customers_json(spark: SparkSession, path: str) -> DataFrame:
+    """Customer documents landed as line-delimited JSON, with the declared schema."""
+    return json_scan(spark, path, schemas.CUSTOMER_DOCUMENT)
+
+
+def read_engagement_json(spark: SparkSession, path: str) -> DataFrame:
+    """Engagement records landed as line-delimited JSON, with the declared schema."""
+    return json_scan(spark, path, schemas.ENGAGEMENT_RECORD)
+
+
 @dataclass
 class Customer360Run:
     """What one run of the customer-360 job produced."""
@@ -249,19 +275,16 @@ def customer_360(
     The two intermediates are staged by concurrent jobs. Each stage is written
     once as Parquet and read back, so the curated rows
     are computed once and the staged result and the table share one
-    ``load_timestamp``. Records that are entirely NULL (what a malformed or
-    schema-violating JSON line becomes) are counted while staging, without an
-    extra pass. The table is replaced, so reruns leave the same rows.
+    ``load_timestamp``. Malformed records (lines a JSON scan could not parse,
+    or records that are entirely NULL) are counted while staging, without an
+    extra pass, and left out. The table is replaced, so reruns leave the same
+    rows.
     """
     run_ts = run_ts or run_timestamp()
     obs_c = Observation("customers")
     obs_e = Observation("engagement")
-    customers_o = customers.observe(
-        obs_c, F.count(F.lit(1)).alias("records"), F.count_if(_all_null(customers)).alias("malformed")
-    )
-    engagement_o = engagement.observe(
-        obs_e, F.count(F.lit(1)).alias("records"), F.count_if(_all_null(engagement)).alias("malformed")
-    )
+    customers_o = _counted(customers, obs_c)
+    engagement_o = _counted(engagement, obs_e)
     flat, rollup = run_concurrently(
         lambda: parquet_stage(flatten_transactions(customers_o), f"{staging}/flat_transactions"),
         lambda: parquet_stage(engagement_rollup(engagement_o), f"{staging}/engagement_rollup"),

@@ -127,3 +127,29 @@ def test_customer_360_publishes_and_reruns(spark, scratch_dir):
     after = sorted(map(tuple, spark.table("c360_test.curated").drop("load_timestamp").collect()), key=repr)
     assert before == after
     assert run.counts["customer_records"] == 3
+
+
+def test_customer_360_from_json_counts_malformed_lines(spark, scratch_dir):
+    import json
+
+    from lakecurate.plans.customers import read_customers_json, read_engagement_json
+
+    # Made-up landed documents: one with every array empty, one cut off.
+    cpath, epath = f"{scratch_dir}/customers.json", f"{scratch_dir}/engagement.json"
+    with open(cpath, "w", encoding="utf-8") as f:
+        f.write(json.dumps({"customer_id": "C1", "region": "NA", "transactions": [],
+                            "preferences": {"newsletter": True, "channels": []}}) + "\n")
+        f.write('{"customer_id": "C2", "transactions": [{"txn_id": "T1"\n')
+        f.write(json.dumps({"customer_id": "C3", "name": "Zoë", "transactions": [{"txn_id": "T9", "amount": 7000.5}]})
+                + "\n")
+    with open(epath, "w", encoding="utf-8") as f:
+        f.write(json.dumps({"customer_id": "C1", "sessions": [], "loyalty": {"tier": "gold", "points": 3}}) + "\n")
+    customers = read_customers_json(spark, cpath)
+    assert customers.schema["transactions"].dataType.elementType.names[0] == "txn_id"
+    run = customer_360(spark, customers, read_engagement_json(spark, epath), "c360_json.curated",
+                       f"{scratch_dir}/stage", run_ts=RUN_TS)
+    assert run.counts["customer_records"] == 3 and run.counts["customer_records_malformed"] == 1
+    rows = {r["customer_id"]: r for r in spark.table("c360_json.curated").collect()}
+    assert set(rows) == {"C1", "C3"}
+    assert rows["C3"]["name"] == "Zoë" and rows["C3"]["is_high_value"]
+    assert rows["C1"]["loyalty_tier"] == "gold" and rows["C1"]["engagement_score"] is None
