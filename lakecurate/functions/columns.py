@@ -99,3 +99,8 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def starts_with_c(c: Column | str) -> Column:
     """True when an invoice number marks a cancellation (leading 'C', case-sensitive)."""
     return F.coalesce(F.substring(_col(c), 1, 1) == F.lit("C"), F.lit(False))
+
+
+def load_stamp(run_ts) -> Column:
+    """The run's load instant as a timestamp literal, fixed once per run."""
+    return F.lit(run_ts).cast("timestamp")

@@ -78,3 +78,26 @@ def scalar(df: DataFrame, expr: Column):
     Only a single aggregated value crosses to the driver.
     """
     return df.agg(expr.alias("v")).first()["v"]
+
+
+def group_sum_rounded(df: DataFrame, keys: Sequence[str], value: str, name: str, scale: int = 2) -> DataFrame:
+    """Sum ``value`` per key exactly in decimal, rounded half up to ``scale`` places."""
+    total = F.sum(F.col(value).try_cast("decimal(38,12)"))
+    return df.groupBy(*keys).agg(F.round(total, scale).cast("double").alias(name))
+
+
+def row_audit(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows per named stage as (stage, rows), one distributed count per stage."""
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), F.col("rows"))
+        for stage, df in stages.items()
+    ]
+    return union_by_name(counts)
+
+
+def filter_serving(df: DataFrame, flag: str, score: str, bound: float) -> DataFrame:
+    """Rows whose ``flag`` is true or whose ``score`` exceeds ``bound``.
+
+    Three-valued logic: a NULL score alone never qualifies.
+    """
+    return df.where(F.col(flag) | (F.col(score) > F.lit(bound)))

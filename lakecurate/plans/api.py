@@ -28,7 +28,7 @@ from lakecurate.plans.customers import (
     region_last,
 )
 from lakecurate.session import job_folder, run_folder, run_timestamp
-from lakecurate.sinks.files import declare_table, ensure_database, insert_by_name, parquet_stage
+from lakecurate.sinks.files import ensure_database, insert_by_name, parquet_stage, publish_declared
 from lakecurate.sources.files import quote, read_table
 from lakecurate.sources.http import fetch_urls
 
@@ -302,13 +302,12 @@ def run_publish_declared_curated(spark: SparkSession, folder: str, table: str =
     staging = run_folder(spark, "publish_declared_curated")
     db = table.split(".")[0]
     ensure_database(spark, db, _warehouse(spark, db))
-    declare_table(spark, table, schemas.CURATED_TABLE_COLUMNS, "region")
     curated = parquet_stage(
         curate_customers(flatten_transactions(read_customers(spark, folder)),
                          engagement_rollup(read_engagement(spark, folder))),
         f"{staging}/curated",
     )
-    return insert_by_name(curated.select(*CURATED_COLUMNS, "region"), table, partition_cols=["region"])
+    return publish_declared(curated.select(*CURATED_COLUMNS, "region"), table, schemas.CURATED_TABLE_COLUMNS, "region")
 
 
 def run_fetch_api_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import schemas
-from lakecurate.functions.columns import engagement_score, threshold_flag
+from lakecurate.functions.columns import engagement_score, load_stamp, threshold_flag
 from lakecurate.operators.cleanse import dedup_by_key, fill_defaults, require_not_null
 from lakecurate.operators.nested import project_paths, unnest_outer
-from lakecurate.operators.relational import enrich_left
+from lakecurate.operators.relational import enrich_left, filter_serving
 from lakecurate.session import job_folder, run_concurrently, run_folder, run_timestamp
 from lakecurate.sinks.files import ensure_database, parquet_stage, publish_partitioned
 from lakecurate.sources.files import CORRUPT_COLUMN, json_scan, quote, read_table
@@ -180,7 +180,7 @@ def curate_customers(
         *ROLLUP_COLUMNS,
         engagement_score("total_engagement_sec", "avg_pages_per_session").alias("engagement_score"),
         threshold_flag("txn_amount", threshold).alias("is_high_value"),
-        F.lit(run_ts).cast("timestamp").alias("load_timestamp"),
+        load_stamp(run_ts).alias("load_timestamp"),
     )
 
 
@@ -200,7 +200,7 @@ def high_value_shortlist(curated: DataFrame, min_score: float = 20.0) -> DataFra
     A NULL score alone never qualifies. Rows stay at transaction grain.
     """
     return (
-        curated.where(F.col("is_high_value") | (F.col("engagement_score") > F.lit(min_score)))
+        filter_serving(curated, "is_high_value", "engagement_score", min_score)
         .select(*SHORTLIST_COLUMNS, "txn_id")
         .orderBy(
             F.col("engagement_score").desc_nulls_last(),

@@ -119,3 +119,15 @@ def insert_by_name(
         conformed = conformed.hint("rebalance", *partition_cols)
     conformed.write.insertInto(quote(table), overwrite=overwrite)
     return spark.table(quote(table))
+
+
+def publish_declared(
+    df: DataFrame,
+    table: str,
+    columns: Sequence[tuple[str, str]],
+    partition_col: str,
+    location: str | None = None,
+) -> DataFrame:
+    """Declare the table if absent, then overwrite it with ``df`` matched by name."""
+    declare_table(df.sparkSession, table, columns, partition_col, location)
+    return insert_by_name(df, table, partition_cols=[partition_col])

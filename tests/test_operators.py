@@ -121,3 +121,15 @@ def test_top_pairs_brute_force(spark):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     want = sorted(((a, b, n) for (a, b), n in counts.items()), key=lambda x: (-x[2], x[0], x[1]))[:10]
     assert got == want
+
+
+def test_named_relational_helpers(spark):
+    from lakecurate.operators.relational import filter_serving, group_sum_rounded, row_audit
+
+    df = spark.createDataFrame([("a", 1.005, True, None), ("a", 2.0, False, 30.0), ("b", 0.1, False, None)],
+                               "k string, v double, f boolean, s double")
+    sums = {r["k"]: r["t"] for r in group_sum_rounded(df, ["k"], "v", "t").collect()}
+    assert sums == {"a": 3.01, "b": 0.1}
+    assert {(r["stage"], r["rows"]) for r in row_audit({"all": df, "a": df.where("k = 'a'")}).collect()} == {
+        ("all", 3), ("a", 2)}
+    assert filter_serving(df, "f", "s", 20.0).count() == 2
