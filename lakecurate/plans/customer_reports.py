@@ -112,7 +112,8 @@ def orphan_engagement(engagement: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.array_size("sessions"), F.lit(0))).cast("bigint").alias("sessions"),
         F.coalesce(F.sum(seconds), F.lit(0)).cast("bigint").alias("seconds"),
     )
-    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
+    # Distinct ids shrink the shuffle; the join reuses their partitioning.
+    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return per.join(known, "customer_id", "left_anti")
 
 
