@@ -5,8 +5,10 @@ phone number). Linking every pair of entities that share a key would emit a
 quadratic number of edges for a popular key, so the graph is kept bipartite:
 one edge per (entity, key). Labels propagate by alternating minimum steps
 (each key takes the smallest label of its entities, each entity the smallest
-label of its keys) until no label changes. Every step is two aggregations
-over the edge list; each step's labels are written with ``checkpoint()`` (to
+label of its keys, then the label of its label) until no label changes.
+The last hop shortens chains geometrically, so the number of steps grows
+with the logarithm of the longest chain rather than its length. Every step
+is two aggregations over the edge list and one join of the labels; each step's labels are written with ``checkpoint()`` (to
 the session's shared checkpoint folder), so long chains neither grow the plan
 nor replay from the start after an executor loss.
 """
@@ -46,6 +48,12 @@ def connected_components(
             labels.join(proposed, "entity", "left")
             .select("entity", F.least("label", F.coalesce("plabel", "label")).alias("label"))
         )
+        # Shortcut: an entity may take its label's own label, which is in the
+        # same component and no larger, so long chains collapse in few steps.
+        hop = new.select(F.col("entity").alias("label"), F.col("label").alias("hop"))
+        new = new.join(hop, "label", "left").select(
+            "entity", F.least("label", F.coalesce("hop", "label")).alias("label")
+        )
         new = new.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "entity").where(
             F.col("label") != F.col("old")

@@ -133,3 +133,10 @@ def test_named_relational_helpers(spark):
     assert {(r["stage"], r["rows"]) for r in row_audit({"all": df, "a": df.where("k = 'a'")}).collect()} == {
         ("all", 3), ("a", 2)}
     assert filter_serving(df, "f", "s", 20.0).count() == 2
+
+
+def test_connected_components_long_chain(spark):
+    # A chain e0 - e1 - ... - e63, each pair sharing one key.
+    edges = [(f"e{i:02d}", f"k{i}") for i in range(63)] + [(f"e{i + 1:02d}", f"k{i}") for i in range(63)]
+    out = connected_components(spark.createDataFrame(edges, "entity string, key string"), max_steps=20).collect()
+    assert {(r["component"], r["size"]) for r in out} == {("e00", 64)}
