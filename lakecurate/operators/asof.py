@@ -1,10 +1,10 @@
 """Latest-earlier matching (an as-of join) as a sorted window over one union.
 
-Each probe row is matched to the reference row of the same key with the
-greatest time not after its own; among reference rows at that time, the one
-with the greatest tie-break value wins. Probes and references are unioned and
+Each probe row is matched to the candidate row of the same key with the
+greatest time not after its own; among candidate rows at that time, the one
+with the greatest tie-break value wins. Probes and candidates are unioned and
 sorted once per key, and a running ``last(..., ignorenulls)`` carries the
-latest reference forward, so there is no range join and no pair explosion.
+latest candidate forward, so there is no range join and no pair explosion.
 """
 
 from __future__ import annotations
@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 def latest_earlier_match(
     probes: DataFrame,
-    refs: DataFrame,
+    candidates: DataFrame,
     keys: Sequence[str],
     time_col: str,
     tiebreak: str,
     carry: Sequence[str],
 ) -> DataFrame:
-    """Attach to each probe the ``carry`` columns of its latest earlier reference.
+    """Attach to each probe the ``carry`` columns of its latest earlier candidate.
 
-    ``refs`` must hold ``keys``, ``time_col``, ``tiebreak`` and ``carry``; the
-    result is ``probes`` plus one column per name in ``carry`` (prefixed
-    ``match_``), NULL when no reference qualifies. A reference at exactly the
+    ``candidates`` must hold ``keys``, ``time_col``, ``tiebreak`` and ``carry``;
+    the result is ``probes`` plus one column per name in ``carry`` (prefixed
+    ``match_``), NULL when no candidate qualifies. A candidate at exactly the
     probe's time qualifies.
     """
     payload = F.struct(*[F.col(c).alias(c) for c in carry])
@@ -36,13 +36,13 @@ def latest_earlier_match(
         *[F.col(k) for k in keys],
         F.col(time_col).alias("__t"),
         F.lit(1).alias("__side"),
-        F.lit(None).cast(refs.schema[tiebreak].dataType).alias("__tb"),
-        F.lit(None).cast(refs.select(payload.alias("p")).schema["p"].dataType).alias("__ref"),
+        F.lit(None).cast(candidates.schema[tiebreak].dataType).alias("__tb"),
+        F.lit(None).cast(candidates.select(payload.alias("p")).schema["p"].dataType).alias("__ref"),
         F.struct(*[F.col(c) for c in probe_cols]).alias("__probe"),
     )
-    # Of several references at one time, only the greatest tie-break matters.
+    # Of several candidates at one time, only the greatest tie-break matters.
     r = (
-        refs.where(F.col(time_col).isNotNull())
+        candidates.where(F.col(time_col).isNotNull())
         .groupBy(*keys, F.col(time_col).alias("__t"))
         .agg(F.max_by(payload, F.col(tiebreak)).alias("__ref"), F.max(tiebreak).alias("__tb"))
         .select(
