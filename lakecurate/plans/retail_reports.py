@@ -224,8 +224,9 @@ def heavy_hitter_products(clean: DataFrame, share: float = 0.001) -> DataFrame:
     product and task; the counts reported are exact, which is within any
     one-sided error a sketch would be allowed.
     """
-    total = scalar(clean, F.count(F.lit(1)))
-    per = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
+    per = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate")).checkpoint()
+    # The total is the sum of the per-product counts: no second pass over the lines.
+    total = scalar(per, F.sum("lines_estimate")) or 0
     return per.where(F.col("lines_estimate") >= F.lit(share * float(total)))
 
 
@@ -398,6 +399,7 @@ def run_approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> Data
 
 
 def run_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
     return heavy_hitter_products(run_clean_retail(spark, folder))
 
 
