@@ -6,13 +6,11 @@ globally and no transaction's subsets are listed outright.
 
 ``top_pairs`` finds the ``k`` pairs contained in the most transactions,
 exactly, A-Priori style: a pair seen in ``c`` transactions only joins items
-each seen in at least ``c`` transactions. For a support bound ``t`` the
-transactions are cut down to items of support ``>= t`` and only pairs of
-those items are counted; if at least ``k`` pairs reach ``t``, every pair of
-the true top ``k`` is among them with its exact count. Otherwise ``t`` is
-lowered and the step repeated. ``t`` starts at the support of the item that
-could close a top-``k`` list on its own, so popular pairs are usually found
-in one or two rounds without touching the long tail.
+each seen in at least ``c`` transactions, so once a lower bound ``t`` on the
+``k``-th largest pair count is known, only pairs of items with support
+``>= t`` need counting. The bound comes from a small probe over the most
+frequent items (or, first, from an optimistic guess), so the long tail of
+rare items never forms pairs.
 """
 
 from __future__ import annotations
@@ -39,33 +37,52 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, basket: str = "bas
     )
 
 
-def top_pairs(baskets: DataFrame, k: int, basket: str = "basket", item: str = "item") -> DataFrame:
+def _pair_counts(b: DataFrame, min_count: int) -> DataFrame:
+    """Pairs (item_a < item_b) of baskets ``b`` seen in at least ``min_count`` baskets."""
+    return (
+        b.alias("x")
+        .join(b.alias("y"), (F.col("x.b") == F.col("y.b")) & (F.col("x.i") < F.col("y.i")))
+        .groupBy(F.col("x.i").alias("item_a"), F.col("y.i").alias("item_b"))
+        .agg(F.count(F.lit(1)).alias("baskets"))
+        .where(F.col("baskets") >= min_count)
+    )
+
+
+def top_pairs(
+    baskets: DataFrame, k: int, basket: str = "basket", item: str = "item", probe_items: int = 32
+) -> DataFrame:
     """The ``k`` item pairs in the most baskets; ties by (item_a, item_b) ascending.
 
-    Returns ``item_a`` < ``item_b`` and ``baskets``.
+    First an optimistic bound is tried (one pass, enough when ``k`` pairs reach
+    it). Otherwise two more passes, both exact. The probe pass counts pairs among only the
+    ``probe_items`` most frequent items; the ``k``-th largest count there, ``t``,
+    is a lower bound on the ``k``-th largest count overall. The full pass then
+    keeps items with support of at least ``t`` (both items of a pair are at
+    least as frequent as the pair) and counts their pairs, keeping those seen
+    ``t`` times or more: every pair of the true top ``k``, ties at the
+    boundary included, is among them with its exact count. Returns
+    ``item_a`` < ``item_b`` and ``baskets``.
     """
     b = baskets.select(F.col(basket).alias("b"), F.col(item).alias("i")).where(F.col("i").isNotNull()).distinct()
     b = b.checkpoint()
     support = b.groupBy("i").agg(F.count(F.lit(1)).alias("s")).checkpoint()
-    # Items needed for k pairs on their own: the smallest n with n(n-1)/2 >= k.
+    # Optimistic bound: the support of the item that could close a top-k list
+    # on its own. When k pairs reach it, one pass is enough.
     n_items = math.ceil((1 + math.sqrt(1 + 8 * k)) / 2)
-    top_items = support.orderBy(F.col("s").desc()).limit(n_items).agg(F.min("s").alias("t")).first()["t"]
-    if top_items is None:
-        return b.limit(0).select(
-            F.lit(None).cast("string").alias("item_a"), F.lit(None).cast("string").alias("item_b"),
-            F.lit(None).cast("bigint").alias("baskets"),
-        )
-    t = int(top_items)
-    while True:
-        frequent = support.where(F.col("s") >= t).select("i")
-        kept = b.join(frequent, "i", "left_semi")
-        pairs = (
-            kept.alias("x")
-            .join(kept.alias("y"), (F.col("x.b") == F.col("y.b")) & (F.col("x.i") < F.col("y.i")))
-            .groupBy(F.col("x.i").alias("item_a"), F.col("y.i").alias("item_b"))
-            .agg(F.count(F.lit(1)).alias("baskets"))
-            .where(F.col("baskets") >= t)
-        ).checkpoint()
-        if t <= 1 or pairs.count() >= k:
+    guess = support.orderBy(F.col("s").desc()).limit(n_items).agg(F.min("s").alias("t")).first()["t"]
+    if guess is not None:
+        pairs = _pair_counts(b.join(support.where(F.col("s") >= guess).select("i"), "i", "left_semi"), guess)
+        pairs = pairs.checkpoint()
+        if pairs.count() >= k:
             return pairs.orderBy(F.col("baskets").desc(), "item_a", "item_b").limit(k)
-        t = max(1, t // 2)
+    probe = max(probe_items, n_items)
+    # At most ``probe`` rows: a bounded, broadcast-safe side.
+    top_items = F.broadcast(support.orderBy(F.col("s").desc(), F.col("i")).limit(probe).select("i"))
+    probe_pairs = _pair_counts(b.join(top_items, "i", "left_semi"), 1)
+    kth = probe_pairs.orderBy(F.col("baskets").desc()).limit(k).agg(
+        F.min("baskets").alias("t"), F.count(F.lit(1)).alias("n")
+    ).first()
+    t = int(kth["t"]) if kth["n"] >= k else 1
+    frequent = support.where(F.col("s") >= t).select("i")
+    pairs = _pair_counts(b.join(frequent, "i", "left_semi"), t)
+    return pairs.orderBy(F.col("baskets").desc(), "item_a", "item_b").limit(k)
