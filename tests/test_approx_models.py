@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lakecurate.plans import customer_reports, models, retail, retail_reports
@@ -60,7 +61,7 @@ def test_segments_are_nearest_centres(spark, sf001):
     assert len(rows) == retail_reports.run_customer_rfm(spark, sf001).count()
 
 
-def test_propensity_beats_chance_on_held_out_customers(spark):
+def test_propensity_beats_chance_on_held_out_customers(spark, scratch_dir):
     rows = []
     # Made-up customers: more sessions and points make a high-value purchase likelier.
     for i in range(600):
@@ -75,10 +76,12 @@ def test_propensity_beats_chance_on_held_out_customers(spark):
         "txn_id", F.lit("T")).withColumn("txn_status", F.lit("completed")).withColumn(
         "txn_category", F.lit("c")).withColumn("newsletter_opt_in", F.lit(True))
     feats = models.propensity_features(curated)
-    train, test = feats.randomSplit([0.7, 0.3], seed=1)
-    model = models.propensity_pipeline().fit(train)
-    scored = model.transform(test).select("label", F.col("probability"))
-    pairs = [(r["label"], float(r["probability"][1])) for r in scored.collect()]
+    # A split by id hash, independent of how rows are partitioned.
+    bucket = F.pmod(F.crc32(F.col("customer_id")), F.lit(10))
+    train, test = feats.where(bucket < 7), feats.where(bucket >= 7)
+    model = models.persisted(models.propensity_pipeline().fit(train), f"{scratch_dir}/model")
+    scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("p"))
+    pairs = [(r["label"], r["p"]) for r in scored.collect()]
     pos = [p for y, p in pairs if y == 1.0]
     neg = [p for y, p in pairs if y == 0.0]
     auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
