@@ -57,20 +57,24 @@ def publish_partitioned(
     table: str,
     partition_col: str,
     location: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Replace ``table`` with ``df`` as Parquet partitioned on one column.
 
     Rows are rebalanced on the partition column before the write, so each
     value gets few files while adaptive execution still splits a value that
     holds a large share of the rows over several tasks. NULL and empty
-    partition values read back as NULL. Returns the table read back.
+    partition values read back as NULL. ``file_format="hive"`` writes a Hive
+    text table instead (it needs a Hive-enabled session, non-strict dynamic
+    partitioning, and reads NULL partition values back as a placeholder
+    string). Returns the table read back.
     """
     spark = df.sparkSession
     if "." in table:
         ensure_database(spark, table.split(".")[0])
     writer = (
         df.hint("rebalance", partition_col)
-        .write.format("parquet")
+        .write.format(file_format)
         .mode("overwrite")
         .partitionBy(partition_col)
     )

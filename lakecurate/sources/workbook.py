@@ -20,7 +20,6 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Executors may not have this package installed: ship this module's functions.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,5 @@
 """Retail cleaning decisions and file round trips on hand-built lines."""
 
-from pyspark.sql import functions as F
 
 from lakecurate import schemas
 from lakecurate.functions.columns import line_total, normalize_id
