@@ -50,10 +50,10 @@ def normalize_id(c: Column | str, missing: str = "UNKNOWN") -> Column:
     shortest decimal text.
     """
     x = _col(c).cast("double")
-    whole = F.floor(x)
-    as_text = F.when(
-        (x == whole) & (F.abs(x) < F.lit(9.0e18)), whole.cast("decimal(20,0)").cast("string")
-    ).otherwise(x.cast("string"))
+    # Wholeness is tested in floating point, so ids beyond the 64-bit range
+    # still print as digits; NaN and infinities keep Spark's own text.
+    digits = x.try_cast("decimal(38,0)").cast("string")
+    as_text = F.when(x == F.round(x, 0), F.coalesce(digits, x.cast("string"))).otherwise(x.cast("string"))
     return F.coalesce(as_text, F.lit(missing))
 
 

@@ -28,7 +28,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, basket: str = "bas
     ``baskets`` holds (basket, item) rows; repeats of an item in a basket
     count once. Returns ``items`` (sorted ascending), ``size`` and ``baskets``.
     """
-    txns = baskets.groupBy(basket).agg(F.array_distinct(F.collect_set(item)).alias("items"))
+    # FP-growth reads its input in fit and again when the sets are listed:
+    # cut the lineage so upstream work runs once.
+    txns = baskets.groupBy(basket).agg(F.array_distinct(F.collect_set(item)).alias("items")).checkpoint()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(txns)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),

@@ -33,6 +33,7 @@ def basket_pairs(clean: DataFrame, k: int = 100) -> DataFrame:
 
 
 def run_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
     return frequent_product_sets(run_clean_retail(spark, folder))
 
 

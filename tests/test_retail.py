@@ -31,11 +31,11 @@ def test_validity_rules(spark):
 def test_ids_totals_and_dates(spark):
     df = spark.createDataFrame(
         [(12345.0, 1, 1.005, "2024-01-01 10:00:00"), (12345678.0, 2, 0.5, "not recorded"),
-         (1.5, 1, 1.0, "01/02/2024 10:00"), (None, 1, 1.0, None)],
+         (1.5, 1, 1.0, "01/02/2024 10:00"), (None, 1, 1.0, None), (1e20, 1, 1.0, None), (-7.0, 1, 1.0, None)],
         "cid double, q int, p double, d string",
     )
     out = df.select(normalize_id("cid").alias("id"), line_total("q", "p").alias("t")).collect()
-    assert [r["id"] for r in out] == ["12345", "12345678", "1.5", "UNKNOWN"]
+    assert [r["id"] for r in out] == ["12345", "12345678", "1.5", "UNKNOWN", "100000000000000000000", "-7"]
     assert out[0]["t"] == 1.01
     raw = lines(spark, [("9", "A", "x", 1, "not a date", 1.0, None, "L")])
     row = clean_retail(raw).first()
