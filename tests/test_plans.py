@@ -39,3 +39,16 @@ def test_no_python_in_query_plans(spark, sf001):
 def test_per_group_top_k_is_cut_before_the_group_shuffle(spark, sf001):
     p = plan_text(retail_reports.run_top_customers_by_country(spark, sf001))
     assert p.count("WindowGroupLimit") >= 2
+
+
+def test_published_table_prunes_partitions(spark, scratch_dir):
+    from lakecurate.sinks.files import publish_partitioned
+    from lakecurate.sources.files import list_tables, table_scan
+
+    df = spark.createDataFrame([("a", "NA"), ("b", "EMEA"), ("c", None)], "v string, region string")
+    publish_partitioned(df, "prune_test.t", "region", location=f"{scratch_dir}/t")
+    scan = table_scan(spark, "prune_test.t", "region = 'NA'")
+    p = plan_text(scan)
+    assert "PartitionFilters: [isnotnull(region" in p and "(region" in p
+    assert [r["v"] for r in scan.collect()] == ["a"]
+    assert "t" in {r["tableName"] for r in list_tables(spark, "prune_test").collect()}
