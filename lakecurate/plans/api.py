@@ -263,6 +263,28 @@ def _warehouse(spark: SparkSession, database: str) -> str:
     return f"{job_folder(spark, 'warehouse')}/{database}.db"
 
 
+def api_fetch_summary(responses: DataFrame) -> DataFrame:
+    """Per URL: fetches by outcome, first and last receive time, latest status.
+
+    Pages are often fetched more than once (retries, refetches); the latest
+    status is that of the highest request id, whatever its receive time.
+    """
+    return responses.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("status") == 200).alias("ok"),
+        F.count_if(F.col("status") == 204).alias("no_content"),
+        F.count_if(F.col("status") >= 400).alias("errors"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("status", "request_id").alias("latest_status"),
+    )
+
+
+def run_api_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch outcomes per URL of the recorded responses in ``folder``."""
+    return api_fetch_summary(read_api_responses(spark, folder))
+
+
 def run_api_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land and parse the recorded responses in ``folder``; return the documents."""
     run = api_landing_ingest(read_api_responses(spark, folder), run_folder(spark, "api_landing"))
@@ -346,3 +368,13 @@ SELECT request_id, fetched_at, doc_index, d.customer_id, d.name, d.region, d.sig
        d.transactions, d.preferences
 FROM one
 """
+
+API_FETCH_SUMMARY_SQL = """
+SELECT url, count(*) AS fetches,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status = 204) AS no_content,
+       count(*) FILTER (WHERE status >= 400) AS errors,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       arg_max(status, request_id) AS latest_status
+FROM api_responses GROUP BY url
+"""

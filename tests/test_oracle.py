@@ -74,6 +74,7 @@ CASES = {
     "streaming_country_revenue": (streaming_jobs.run_streaming_country_revenue, monitors.COUNTRY_HOUR_REVENUE_SQL),
     "retail_stream_ingest": (streaming_jobs.run_retail_stream_ingest, retail.CLEAN_LINES_SQL),
     "landing_stream_ingest": (streaming_jobs.run_landing_stream_ingest, landing.CURRENT_TRANSACTIONS_SQL),
+    "api_fetch_summary": (api.run_api_fetch_summary, api.API_FETCH_SUMMARY_SQL),
 }
 
 
