@@ -157,6 +157,24 @@ def retail_quality_report(raw: DataFrame) -> DataFrame:
     ).select("r.condition", "r.rows")
 
 
+def inconsistent_invoices(raw: DataFrame) -> DataFrame:
+    """Invoices whose raw lines disagree on customer, country or invoice time.
+
+    Lines of one invoice should share them; NULL and unparseable values are
+    not counted as a disagreement.
+    """
+    return (
+        raw.groupBy("invoice")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("customer_id").alias("customers"),
+            F.countDistinct("country").alias("countries"),
+            F.countDistinct(parse_timestamp("invoice_date")).alias("times"),
+        )
+        .where((F.col("customers") > 1) | (F.col("countries") > 1) | (F.col("times") > 1))
+    )
+
+
 def top_countries(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with the most clean lines (ties: country ascending, NULL first)."""
     counts = clean.groupBy("country").agg(F.count(F.lit(1)).alias("transaction_count"))
@@ -281,6 +299,11 @@ def run_retail_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return retail_quality_report(read_retail_lines(spark, folder))
 
 
+def run_inconsistent_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices of ``folder`` whose lines disagree on customer, country or time."""
+    return inconsistent_invoices(read_retail_lines(spark, folder))
+
+
 def run_top_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten countries by clean lines."""
     return top_countries(run_clean_retail(spark, folder))
@@ -362,3 +385,11 @@ PUBLISHED_LINES_SQL = f"""
 SELECT invoice_id, product_id, product_name, quantity, invoice_date, unit_price, customer_id, total_amount, country
 FROM ({CLEAN_LINES_SQL})
 """
+
+INCONSISTENT_INVOICES_SQL = """
+SELECT invoice, count(*) AS lines, count(DISTINCT customer_id) AS customers, count(DISTINCT country) AS countries,
+       count(DISTINCT try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) AS times
+FROM retail_lines GROUP BY invoice
+HAVING count(DISTINCT customer_id) > 1 OR count(DISTINCT country) > 1
+    OR count(DISTINCT try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) > 1
+"""

@@ -75,6 +75,7 @@ CASES = {
     "retail_stream_ingest": (streaming_jobs.run_retail_stream_ingest, retail.CLEAN_LINES_SQL),
     "landing_stream_ingest": (streaming_jobs.run_landing_stream_ingest, landing.CURRENT_TRANSACTIONS_SQL),
     "api_fetch_summary": (api.run_api_fetch_summary, api.API_FETCH_SUMMARY_SQL),
+    "inconsistent_invoices": (retail.run_inconsistent_invoices, retail.INCONSISTENT_INVOICES_SQL),
 }
 
 

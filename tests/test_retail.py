@@ -82,3 +82,16 @@ def test_retail_job_counts_and_table(spark, scratch_dir):
     assert spark.read.parquet(run.quarantine).count() == 1
     again = retail_job(spark, raw, "retail_test.lines", f"{scratch_dir}/run2")
     assert again.counts["published"] == 2
+
+
+def test_inconsistent_invoices(spark):
+    from lakecurate.plans.retail import inconsistent_invoices
+
+    raw = lines(spark, [
+        ("1", "A", "x", 1, "2024-01-01 10:00:00", 1.0, 5.0, "L"),
+        ("1", "B", "x", 1, "not recorded", 1.0, None, None),
+        ("2", "A", "x", 1, "2024-01-01 10:00:00", 1.0, 5.0, "L"),
+        ("2", "B", "x", 1, "2024-01-01 10:00:00", 1.0, 6.0, "L"),
+    ])
+    got = [tuple(r) for r in inconsistent_invoices(raw).collect()]
+    assert got == [("2", 2, 2, 1, 1)]
