@@ -21,13 +21,15 @@ RAW_TABLES = {
 }
 
 
-def register_raw_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> DataFrame:
+def register_raw_tables(
+    spark: SparkSession, database: str, locations: dict[str, str], database_location: str | None = None
+) -> DataFrame:
     """Declare each raw table over its folder, idempotently; return (table, location, rows).
 
     ``locations`` maps a raw table name (a key of ``RAW_TABLES``) to its JSON
     folder. The row counts are read through the registered tables.
     """
-    ensure_database(spark, database)
+    ensure_database(spark, database, database_location)
     summaries = []
     for name, location in locations.items():
         table = f"{database}.{name}"
