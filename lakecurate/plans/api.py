@@ -366,8 +366,8 @@ one AS (
   SELECT request_id, fetched_at, (i - 1)::INTEGER AS doc_index, from_json(docs[i], '{_DOC_STRUCTURE}') AS d
   FROM arr, range(1, len(docs) + 1) t(i)
 )
-SELECT request_id, fetched_at, doc_index, d.customer_id, d.name, d.region, d.signup_date, d.contact,
-       d.transactions, d.preferences
+SELECT request_id, timezone('UTC', fetched_at) AS fetched_at, doc_index, d.customer_id, d.name, d.region,
+       d.signup_date, d.contact, d.transactions, d.preferences
 FROM one
 """
 
@@ -376,7 +376,7 @@ SELECT url, count(*) AS fetches,
        count(*) FILTER (WHERE status = 200) AS ok,
        count(*) FILTER (WHERE status = 204) AS no_content,
        count(*) FILTER (WHERE status >= 400) AS errors,
-       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       timezone('UTC', min(fetched_at)) AS first_fetched_at, timezone('UTC', max(fetched_at)) AS last_fetched_at,
        arg_max(status, request_id) AS latest_status
 FROM api_responses GROUP BY url
 """

@@ -92,7 +92,7 @@ from lakecurate.plans.retail import CLEAN_LINES_SQL
 
 STATUS_WINDOWS_SQL = """
 WITH c AS (
-  SELECT date_trunc('hour', fetched_at) AS window_start, status, count(*) AS responses
+  SELECT date_trunc('hour', timezone('UTC', fetched_at)) AS window_start, status, count(*) AS responses
   FROM api_responses GROUP BY 1, 2
 )
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, status, responses,
