@@ -380,3 +380,29 @@ SELECT url, count(*) AS fetches,
        arg_max(status, request_id) AS latest_status
 FROM api_responses GROUP BY url
 """
+
+
+# DuckDB statement of the merged profiles whose content is fully determined:
+# ids with an update (the latest one) and ids whose base documents are all
+# the same version. Other ids may take any of their base versions.
+
+DETERMINED_PROFILES_SQL = f"""
+WITH u AS ({PARSED_DOCUMENTS_SQL}),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY fetched_at DESC, request_id DESC, doc_index DESC)
+      AS rn FROM u WHERE customer_id IS NOT NULL) WHERE rn = 1
+),
+base AS (
+  SELECT customer_id, any_value(name) AS name, any_value(region) AS region, any_value(signup_date) AS signup_date,
+         any_value(contact) AS contact, any_value(transactions) AS transactions,
+         any_value(preferences) AS preferences
+  FROM customer_records WHERE customer_id IS NOT NULL GROUP BY customer_id
+  HAVING count(DISTINCT (name, region, signup_date, contact, transactions, preferences)) = 1
+)
+SELECT customer_id, 'api' AS source, request_id, doc_index, name, region, signup_date, contact, transactions,
+       preferences FROM latest
+UNION ALL
+SELECT customer_id, 'base', NULL::BIGINT, NULL::INTEGER, name, region, signup_date, contact, transactions,
+       preferences FROM base WHERE customer_id NOT IN (SELECT customer_id FROM latest)
+"""

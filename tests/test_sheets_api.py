@@ -68,3 +68,14 @@ def test_upsert_latest_wins_and_is_idempotent(spark):
     assert rows == {"C1": ("api", "newer", 7), "C2": ("api", "ins", 8), "C9": ("base", "keep", None)}
     twice = upsert_profiles(once, upd)
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_profile_upsert_matches_duckdb_where_determined(spark, sf001):
+    from lakecurate.plans.api import DETERMINED_PROFILES_SQL, run_customer_profile_upsert
+    from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
+
+    want = duck_rows(duck(sf001), DETERMINED_PROFILES_SQL)
+    ids = {r[0] for r in want}
+    got = [r for r in spark_rows(run_customer_profile_upsert(spark, sf001)) if r[0] in ids]
+    assert_same_rows(got, want)
+    assert len(ids) > 0.9 * spark.read.parquet(f"{sf001}/customer_records.parquet").select("customer_id").distinct().count()
