@@ -406,3 +406,38 @@ UNION ALL
 SELECT customer_id, 'base', NULL::BIGINT, NULL::INTEGER, name, region, signup_date, contact, transactions,
        preferences FROM base WHERE customer_id NOT IN (SELECT customer_id FROM latest)
 """
+
+
+# DuckDB statement of the refreshed customer-360 rows without their load
+# times: customers without an update keep the rows built from all their base
+# documents, updated customers get rows built from their latest update only.
+
+_REFRESH_DOCS = f"""
+refresh_docs AS (
+  SELECT customer_id, name, region, signup_date, contact, transactions, preferences FROM customer_records
+  WHERE customer_id NOT IN (SELECT customer_id FROM ({PARSED_DOCUMENTS_SQL}) WHERE customer_id IS NOT NULL)
+  UNION ALL
+  SELECT customer_id, name, region, signup_date, contact, transactions, preferences FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY fetched_at DESC, request_id DESC, doc_index DESC)
+      AS rn FROM ({PARSED_DOCUMENTS_SQL}) WHERE customer_id IS NOT NULL) WHERE rn = 1
+)"""
+
+
+def _refreshed_rows_sql() -> str:
+    from lakecurate.plans.customers import CURATED_ROWS_SQL
+
+    body = CURATED_ROWS_SQL.strip()
+    assert body.startswith("WITH ")
+    curated = "WITH " + _REFRESH_DOCS.strip() + ",\n" + body[len("WITH "):].replace(
+        "FROM customer_records c", "FROM refresh_docs c"
+    )
+    return f"""
+SELECT customer_id, name, signup_date, email, city, country, txn_id, txn_amount, txn_currency, txn_category,
+       txn_status, txn_timestamp, newsletter_opt_in, loyalty_tier, loyalty_points, total_sessions,
+       total_engagement_sec, avg_pages_per_session, engagement_score, is_high_value,
+       nullif(region, '') AS region
+FROM ({curated})
+"""
+
+
+REFRESHED_ROWS_WITHOUT_LOAD_TIME_SQL = _refreshed_rows_sql()

@@ -91,3 +91,19 @@ def test_matches_duckdb_on_dirty_tables(spark, odd_dir, name):
     run, sql = CASES[name]
     got = run(spark, odd_dir)
     assert_same_rows(spark_rows(got), duck_rows(duck(odd_dir), sql))
+
+
+@pytest.mark.parametrize("name", ["curate_customers", "customer_360", "publish_declared_curated"])
+def test_curated_rows_match_duckdb_apart_from_load_time(spark, sf001, name):
+    runs = {
+        "curate_customers": customers.run_curate_customers,
+        "customer_360": customers.run_customer_360,
+        "publish_declared_curated": api.run_publish_declared_curated,
+    }
+    got = runs[name](spark, sf001)
+    stamps = got.select("load_timestamp").distinct().count()
+    assert stamps == 1
+    cols = [c for c in got.columns if c != "load_timestamp"]
+    region = "nullif(region, '') AS region" if name != "curate_customers" else "region"
+    sql = f"SELECT {', '.join(c if c != 'region' else region for c in cols)} FROM ({customers.CURATED_ROWS_SQL})"
+    assert_same_rows(spark_rows(got.select(*cols)), duck_rows(duck(sf001), sql))

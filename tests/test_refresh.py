@@ -40,3 +40,11 @@ def test_refresh_rewrites_only_updated_customers(spark, scratch_dir):
     assert rows[("C2", "T2")]["load_timestamp"].replace(tzinfo=None) == datetime(2024, 1, 1)
     refresh_customer_360(spark, table, profiles, engagement, f"{scratch_dir}/again", run_ts=T2)
     assert {(r["customer_id"], r["txn_id"]) for r in spark.table(table).collect()} == set(rows)
+
+
+def test_refresh_matches_duckdb_apart_from_load_times(spark, sf001):
+    from lakecurate.plans.api import REFRESHED_ROWS_WITHOUT_LOAD_TIME_SQL, run_customer_360_refresh
+    from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
+
+    got = run_customer_360_refresh(spark, sf001).drop("load_timestamp")
+    assert_same_rows(spark_rows(got), duck_rows(duck(sf001), REFRESHED_ROWS_WITHOUT_LOAD_TIME_SQL))
