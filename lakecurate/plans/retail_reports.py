@@ -222,7 +222,8 @@ def heavy_hitter_products(clean: DataFrame, share: float = 0.001) -> DataFrame:
 
     Counts per product combine map-side, so the shuffle carries one row per
     product and task; the counts reported are exact, which is within any
-    one-sided error a sketch would be allowed.
+    one-sided error a sketch would be allowed. The per-product counts are
+    checkpointed and one small job sums them for the total.
     """
     per = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate")).checkpoint()
     # The total is the sum of the per-product counts: no second pass over the lines.
@@ -264,7 +265,9 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per known customer with 1-to-5 scores.
 
     Scores come from exact global ranks computed without a single-partition
-    window (see ``lakecurate.operators.ranking``).
+    window (see ``lakecurate.operators.ranking``). The per-customer table is
+    checkpointed; small jobs then read the latest time, the customer count
+    and each ranking's bucket bounds.
     """
     lines = _known(_dated(clean))
     per = lines.groupBy("customer_id").agg(
