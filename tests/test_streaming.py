@@ -85,3 +85,28 @@ def test_landing_stream_keeps_newest_version(spark, scratch_dir):
     got = {r["txn_id"]: (r["amount"], r["request_id"]) for r in read_transactions(spark, paths).collect()}
     assert got == {"T1": (3.0, 1), "T2": (9.0, 2)}
     assert spark.read.parquet(paths.quarantine).count() == 2
+
+
+def test_country_revenue_updates_windows_for_late_lines(spark, scratch_dir):
+    from lakecurate.streaming.monitors import run_country_revenue_monitor
+
+    src = f"{scratch_dir}/lines"
+    parts = [
+        [("1", "A", "x", 2, "2024-01-01 10:15:00", 1.25, 5.0, "L"), ("2", "B", "y", 1, "2024-01-01 11:00:00", 3.0, None, "M")],
+        [("1", "A", "x", 2, "2024-01-01 10:15:00", 1.25, 5.0, "L"), ("3", "C", "z", -1, "2024-01-01 10:59:59", 2.0, 5.0, "L")],
+        [("4", "D", "w", 1, "not recorded", 9.0, 5.0, "L"), ("5", "E", "v", 3, "2023-12-31 23:30:00", 0.5, 7.0, None)],
+    ]
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, schemas.RETAIL_LINE).coalesce(1).write.parquet(f"{src}/p{i}")
+
+    def stream():
+        return stream_folder(spark, f"{src}/*", schemas.RETAIL_LINE, files_per_trigger=1)
+
+    run_country_revenue_monitor(spark, stream(), f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    out = run_country_revenue_monitor(spark, stream(), f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    got = {(r["country"], str(r["window_start"])): (r["lines"], r["revenue"]) for r in out.collect()}
+    assert got == {
+        ("L", "2024-01-01 10:00:00"): (2, 0.5),
+        ("M", "2024-01-01 11:00:00"): (1, 3.0),
+        (None, "2023-12-31 23:00:00"): (1, 1.5),
+    }
