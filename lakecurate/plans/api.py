@@ -27,7 +27,7 @@ from lakecurate.plans.customers import (
     read_engagement,
     region_last,
 )
-from lakecurate.session import job_folder, run_folder, run_timestamp
+from lakecurate.session import run_folder, run_timestamp, warehouse_location
 from lakecurate.sinks.files import ensure_database, insert_by_name, parquet_stage, publish_declared
 from lakecurate.sources.files import quote, read_table
 from lakecurate.sources.http import fetch_urls
@@ -259,10 +259,6 @@ PROFILE_TABLE = "customer360.customer_profiles"
 DECLARED_TABLE = "customer360.curated_declared"
 
 
-def _warehouse(spark: SparkSession, database: str) -> str:
-    return f"{job_folder(spark, 'warehouse')}/{database}.db"
-
-
 def api_fetch_summary(responses: DataFrame) -> DataFrame:
     """Per URL: fetches by outcome, first and last receive time, latest status.
 
@@ -300,7 +296,7 @@ def run_customer_profile_upsert(spark: SparkSession, folder: str, table: str = P
     """Store the base documents, merge the API updates into them, return the table."""
     staging = run_folder(spark, "customer_profile_upsert")
     db = table.split(".")[0]
-    ensure_database(spark, db, _warehouse(spark, db))
+    ensure_database(spark, db, warehouse_location(spark, db))
     create_profile_table(spark, table, read_customers(spark, folder), f"{staging}/table")
     merge_profiles_into_table(spark, table, _parsed_updates(spark, folder), staging)
     return spark.table(quote(table)).select(*PROFILE_COLUMNS)
@@ -313,7 +309,7 @@ def run_customer_360_refresh(spark: SparkSession, folder: str, table: str = CUST
     customers = read_customers(spark, folder)
     engagement = read_engagement(spark, folder)
     customer_360(spark, customers, engagement, table=table, staging=f"{staging}/initial",
-                 database_location=_warehouse(spark, db))
+                 database_location=warehouse_location(spark, db))
     profiles = parquet_stage(
         upsert_profiles(customers, _parsed_updates(spark, folder)), f"{staging}/profiles"
     )
@@ -325,7 +321,7 @@ def run_publish_declared_curated(spark: SparkSession, folder: str, table: str =
     """Declare the curated table (if absent) and load the curated rows into it by name."""
     staging = run_folder(spark, "publish_declared_curated")
     db = table.split(".")[0]
-    ensure_database(spark, db, _warehouse(spark, db))
+    ensure_database(spark, db, warehouse_location(spark, db))
     curated = parquet_stage(
         curate_customers(flatten_transactions(read_customers(spark, folder)),
                          engagement_rollup(read_engagement(spark, folder))),

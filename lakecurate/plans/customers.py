@@ -19,7 +19,7 @@ from lakecurate.functions.columns import engagement_score, load_stamp, threshold
 from lakecurate.operators.cleanse import dedup_by_key, fill_defaults, require_not_null
 from lakecurate.operators.nested import project_paths, unnest_outer
 from lakecurate.operators.relational import enrich_left, filter_serving
-from lakecurate.session import job_folder, run_concurrently, run_folder, run_timestamp
+from lakecurate.session import run_concurrently, run_folder, run_timestamp, warehouse_location
 from lakecurate.sinks.files import ensure_database, parquet_stage, publish_partitioned
 from lakecurate.sources.files import CORRUPT_COLUMN, json_scan, quote, read_table
 
@@ -305,10 +305,6 @@ def customer_360(
 CUSTOMER_360_TABLE = "customer360.curated_customers"
 
 
-def _warehouse(spark: SparkSession, database: str) -> str:
-    return f"{job_folder(spark, 'warehouse')}/{database}.db"
-
-
 def run_flatten_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Flat transactions of the customer documents in ``folder``."""
     return flatten_transactions(read_customers(spark, folder))
@@ -338,7 +334,7 @@ def run_customer_360(spark: SparkSession, folder: str, table: str = CUSTOMER_360
         read_engagement(spark, folder),
         table=table,
         staging=run_folder(spark, "customer_360"),
-        database_location=_warehouse(spark, db),
+        database_location=warehouse_location(spark, db),
     )
     return spark.table(quote(result.table))
 

@@ -26,7 +26,7 @@ from lakecurate.functions.columns import (
 )
 from lakecurate.operators.cleanse import rename_columns
 from lakecurate.operators.relational import top_k
-from lakecurate.session import job_folder, run_concurrently, run_folder
+from lakecurate.session import run_concurrently, run_folder, warehouse_location
 from lakecurate.sinks.files import csv_export, ensure_database, parquet_stage, publish_partitioned
 from lakecurate.sources.files import csv_scan, quote, read_table
 
@@ -269,7 +269,7 @@ def _run_job(spark: SparkSession, folder: str, table: str) -> RetailRun:
         read_retail_lines(spark, folder),
         table=table,
         staging=run_folder(spark, "retail"),
-        database_location=f"{job_folder(spark, 'warehouse')}/{db}.db",
+        database_location=warehouse_location(spark, db),
     )
 
 

@@ -84,3 +84,8 @@ def run_concurrently(*actions):
         if e is not None:
             raise e
     return [f.result() for f in futures]
+
+
+def warehouse_location(spark: SparkSession, database: str) -> str:
+    """Where a database created by a job keeps its tables: under the shared root."""
+    return f"{job_folder(spark, 'warehouse')}/{database}.db"
