@@ -41,25 +41,24 @@ def connected_components(
     labels = nodes.distinct().select("entity", F.col("entity").alias("label"))
     e = e.checkpoint()
     labels = labels.checkpoint()
-    for step in range(1, max_steps + 1):
+    for _ in range(max_steps):
         key_labels = e.join(labels, "entity").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = e.join(key_labels, "key").groupBy("entity").agg(F.min("klabel").alias("plabel"))
-        new = (
-            labels.join(proposed, "entity", "left")
-            .select("entity", F.least("label", F.coalesce("plabel", "label")).alias("label"))
+        stepped = labels.join(proposed, "entity", "left").select(
+            "entity", F.col("label").alias("old"), F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
         # Shortcut: an entity may take its label's own label, which is in the
         # same component and no larger, so long chains collapse in few steps.
-        hop = new.select(F.col("entity").alias("label"), F.col("label").alias("hop"))
-        new = new.join(hop, "label", "left").select(
-            "entity", F.least("label", F.coalesce("hop", "label")).alias("label")
+        hop = stepped.select(F.col("entity").alias("label"), F.col("label").alias("hop"))
+        new = (
+            stepped.join(hop, "label", "left")
+            .select("entity", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            .withColumn("changed", F.col("label") != F.col("old"))
+            .checkpoint()
         )
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "entity").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.select("entity", "label")
+        # The convergence test scans the checkpointed labels, no extra join.
+        if new.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_steps} steps")
