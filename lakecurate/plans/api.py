@@ -423,7 +423,8 @@ def _refreshed_rows_sql() -> str:
     from lakecurate.plans.customers import CURATED_ROWS_SQL
 
     body = CURATED_ROWS_SQL.strip()
-    assert body.startswith("WITH ")
+    if not body.startswith("WITH "):
+        raise ValueError("the curated-rows statement must start with a WITH clause")
     curated = "WITH " + _REFRESH_DOCS.strip() + ",\n" + body[len("WITH "):].replace(
         "FROM customer_records c", "FROM refresh_docs c"
     )
