@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from lakecurate.functions.columns import cents, from_cents, safe_ratio, starts_with_c
 from lakecurate.operators.asof import latest_earlier_match
-from lakecurate.operators.ranking import with_global_rank
+from lakecurate.operators.ranking import rank_table
 from lakecurate.operators.relational import scalar, top_k_per_group
 from lakecurate.plans.retail import UNKNOWN_CUSTOMER, read_retail_lines, run_clean_retail
-from lakecurate.session import work_root
+from lakecurate.session import run_concurrently, work_root
 
 # Rows per bucket when ranking customers over the whole table.
 RANK_BUCKET_ROWS = 50_000
@@ -288,9 +288,13 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     )
     # About RANK_BUCKET_ROWS customers per ranking bucket.
     buckets = max(1, min(1024, n // RANK_BUCKET_ROWS))
-    per = with_global_rank(per, "recency_days", "__rr", ascending=False, buckets=buckets)
-    per = with_global_rank(per, "frequency", "__fr", ascending=True, buckets=buckets)
-    per = with_global_rank(per, "c", "__mr", ascending=True, buckets=buckets)
+    # The three rank tables are independent: build them as concurrent jobs.
+    rr, fr, mr = run_concurrently(
+        lambda: rank_table(per, "recency_days", "__rr", ascending=False, buckets=buckets),
+        lambda: rank_table(per, "frequency", "__fr", ascending=True, buckets=buckets),
+        lambda: rank_table(per, "c", "__mr", ascending=True, buckets=buckets),
+    )
+    per = per.join(rr, "recency_days", "left").join(fr, "frequency", "left").join(mr, "c", "left")
 
     def score(r):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(r) - 1) / F.lit(n))).cast("int")
