@@ -147,7 +147,9 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, run in buffers(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([pa.array(Blocks(run, length).gram[::16].view(np.int64))], names=["gram"])
+                gram = Blocks(run, length).gram
+                picked = np.random.default_rng(len(gram)).random(len(gram)) < 1 / 16
+                yield pa.RecordBatch.from_arrays([pa.array(gram[picked].view(np.int64))], names=["gram"])
 
     share = min(1.0, SAMPLED_TEXTS / max(1, docs.count()))
     sampled = texts.sample(share, seed=7).mapInArrow(sample, "gram long").toArrow()["gram"].to_numpy().view(np.uint64)
