@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecurate.llm.scan import written
+
 #: A line is boilerplate from this share of a host's texts on, on at least so many texts.
 BOILERPLATE_RATIO, BOILERPLATE_TEXTS = 0.05, 20
 #: A line is frequent from this share of a host's texts on; a text is depleted that keeps less of its words' characters.
@@ -53,8 +55,10 @@ def frequent_lines(
         F.explode(F.array_append(keys, F.lit(0).cast("long"))).alias("key"),
     )
     counts = keyed.distinct().groupBy("host", "key").agg(F.count("copy").alias("texts"))
+    # What is left is small, is read twice, and took a pass over all texts.
+    counts = written(docs.sparkSession, counts.where((F.col("key") == 0) | (F.col("texts") >= least_texts)), "line-counts")
     totals = counts.where("key = 0").select("host", F.col("texts").alias("total"))
-    often = counts.where((F.col("key") != 0) & (F.col("texts") >= least_texts)).alias("c").join(
+    often = counts.where("key != 0").alias("c").join(
         totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host"))
     )
     often = often.where(F.col("texts") >= share * F.col("total"))
@@ -149,12 +153,14 @@ def judge_quality(
         bare(text).cast("long").alias("word_chars"),
         (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        # With these the text itself need not take part in the join below.
+        F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), bare(x).cast("long").alias("chars"))).alias("lines"),
     )
     joined = _with_frequent(docs.withColumn("_figures", figures), F.col(f"`{host_column}`"), often)
     lost = F.aggregate(
-        F.filter(F.split(text, "\n"), lambda x: F.coalesce(F.array_contains(F.col("_keys"), line_key(x)), F.lit(False))),
+        F.filter(F.col("_figures.lines"), lambda x: F.coalesce(F.array_contains(F.col("_keys"), x["key"]), F.lit(False))),
         F.lit(0).cast("long"),
-        lambda n, x: n + bare(x),
+        lambda n, x: n + x["chars"],
     )
     f = F.col("_figures")
     failed = (f["words"]["n_words"] < MIN_WORDS) | (
