@@ -9,9 +9,11 @@ newer document is kept. The merge is a "keep the greatest version" over the
 union of stored and new rows: applying a batch twice gives the same table,
 which makes a replayed batch harmless.
 
-The table is partitioned by a hash bucket of the customer id and each batch
-rewrites only the buckets it touches, so a small batch does not rewrite the
-whole table.
+Every batch writes its newest versions to a folder of its own and never touches
+what an earlier batch wrote, so a stop at any point leaves all rows, and the
+replayed batch just replaces its folder. Every ``SNAPSHOT_BATCHES`` batches the
+merged table is stored as a snapshot. Readers merge the last complete snapshot
+with the batches after it.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ TXN_COLUMNS = [
     "fetched_at",
 ]
 
-DEFAULT_BUCKETS = 64
+#: Batches between two snapshots of the merged table.
+SNAPSHOT_BATCHES = 50
 
 
 @dataclass
@@ -58,15 +61,15 @@ class LandingStreamPaths:
         return f"{self.root}/transactions"
 
     @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging"
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def document_transactions(docs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def document_transactions(docs: DataFrame) -> DataFrame:
     """The newest version of each (customer_id, txn_id) among parsed documents."""
     elems = docs.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "request_id", "fetched_at", "doc_index",
@@ -88,31 +91,36 @@ def document_transactions(docs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> Da
         elems.groupBy("customer_id", F.col("t.txn_id").alias("txn_id"))
         .agg(F.max_by(payload, version).alias("p"))
         .select("customer_id", "txn_id", "p.*")
-        .withColumn("key_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
     )
 
 
-def merge_versions(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Keep the greatest version per (customer_id, txn_id) of both inputs."""
-    both = current.unionByName(new)
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """Keep the greatest version per (customer_id, txn_id)."""
     version = F.struct("fetched_at", "request_id", "doc_index", "pos")
-    payload = F.struct(*[F.col(c) for c in both.columns if c not in ("customer_id", "txn_id")])
-    return both.groupBy("customer_id", "txn_id").agg(F.max_by(payload, version).alias("p")).select(
+    payload = F.struct(*[F.col(c) for c in rows.columns if c not in ("customer_id", "txn_id")])
+    return rows.groupBy("customer_id", "txn_id").agg(F.max_by(payload, version).alias("p")).select(
         "customer_id", "txn_id", "p.*"
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a batch has written the table (its folder has partition folders)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(st.getPath().getName().startswith("key_bucket=") for st in fs.listStatus(hpath))
+def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The finished ``batch=<n>`` folders under ``folder``, by batch number."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(s.getPath().getParent()) for s in fs.globStatus(path) or []]
+    return {int(p.rpartition("batch=")[2]): p for p in found}
 
 
-def _batch_writer(paths: LandingStreamPaths, buckets: int):
+def _merged(spark: SparkSession, paths: LandingStreamPaths, until: int | None = None) -> DataFrame:
+    """All newest versions up to batch ``until``, from the last snapshot before it on."""
+    batches, snapshots = _complete(spark, paths.table), _complete(spark, paths.snapshots)
+    last = max((n for n in snapshots if until is None or n < until), default=-1)
+    parts = [p for n, p in batches.items() if n > last and (until is None or n <= until)]
+    parts += [snapshots[last]] if last >= 0 else []
+    return newest_versions(spark.read.parquet(*parts))
+
+
+def _batch_writer(paths: LandingStreamPaths, snapshot_batches: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landing = f"{paths.landing}/batch={batch_id}"
@@ -120,33 +128,22 @@ def _batch_writer(paths: LandingStreamPaths, buckets: int):
         landed = spark.read.parquet(landing)
         docs, quarantine = parse_bodies(landed)
         quarantine.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
-        new = document_transactions(docs, buckets)
-        staged_path = f"{paths.staging}/batch={batch_id}"
-        if _table_exists(spark, paths.table):
-            current = spark.read.parquet(paths.table)
-            touched = new.select("key_bucket").distinct()
-            current = current.join(touched, "key_bucket", "left_semi")
-            merged = merge_versions(current, new)
-        else:
-            merged = new
-        merged.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("key_bucket")
-            .parquet(paths.table)
-        )
+        document_transactions(docs).write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
+        if (batch_id + 1) % snapshot_batches == 0:
+            _merged(spark, paths, batch_id).write.mode("overwrite").parquet(f"{paths.snapshots}/batch={batch_id}")
 
     return write
 
 
 def start_landing_ingest(
-    responses: DataFrame, paths: LandingStreamPaths, buckets: int = DEFAULT_BUCKETS, available_now: bool = True
+    responses: DataFrame,
+    paths: LandingStreamPaths,
+    snapshot_batches: int = SNAPSHOT_BATCHES,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream with its checkpoint."""
     writer = responses.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(
-        _batch_writer(paths, buckets)
+        _batch_writer(paths, snapshot_batches)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -154,7 +151,7 @@ def start_landing_ingest(
 
 def read_transactions(spark: SparkSession, paths: LandingStreamPaths) -> DataFrame:
     """The current transaction table."""
-    return spark.read.parquet(paths.table).select(*TXN_COLUMNS)
+    return _merged(spark, paths).select(*TXN_COLUMNS)
 
 
 def run_landing_ingest(spark: SparkSession, responses: DataFrame, paths: LandingStreamPaths) -> DataFrame:

@@ -80,8 +80,8 @@ def test_landing_stream_keeps_newest_version(spark, scratch_dir):
     def stream():
         return stream_folder(spark, f"{src}/*", schemas.API_RESPONSE, files_per_trigger=1)
 
-    start_landing_ingest(stream(), paths, buckets=4).awaitTermination()
-    start_landing_ingest(stream(), paths, buckets=4).awaitTermination()
+    start_landing_ingest(stream(), paths, snapshot_batches=2).awaitTermination()
+    start_landing_ingest(stream(), paths, snapshot_batches=2).awaitTermination()
     got = {r["txn_id"]: (r["amount"], r["request_id"]) for r in read_transactions(spark, paths).collect()}
     assert got == {"T1": (3.0, 1), "T2": (9.0, 2)}
     assert spark.read.parquet(paths.quarantine).count() == 2
@@ -110,3 +110,33 @@ def test_country_revenue_updates_windows_for_late_lines(spark, scratch_dir):
         ("M", "2024-01-01 11:00:00"): (1, 3.0),
         (None, "2023-12-31 23:00:00"): (1, 1.5),
     }
+
+
+def test_table_folder_streams_like_a_single_file(spark, sf0001, scratch_dir):
+    from lakecurate.streaming import jobs
+
+    for name in ("api_responses", "retail_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for run in (jobs.run_retail_stream_ingest, jobs.run_landing_stream_ingest, jobs.run_api_status_windows):
+        from_file, from_folder = (sorted(map(repr, run(spark, d).collect())) for d in (sf0001, scratch_dir))
+        assert from_file == from_folder and from_file
+
+
+def test_landing_replay_after_a_stop_keeps_all_rows(spark, sf0001, scratch_dir):
+    from lakecurate.plans.api import read_api_responses
+    from lakecurate.streaming.landing import LandingStreamPaths, _batch_writer, read_transactions
+
+    responses, paths = read_api_responses(spark, sf0001), LandingStreamPaths(scratch_dir)
+    write = _batch_writer(paths, snapshot_batches=2)
+    parts = [responses.where(f"request_id % 4 = {i}") for i in range(4)]
+    for i in range(3):
+        write(parts[i], i)
+    before = sorted(map(repr, read_transactions(spark, paths).collect()))
+    # A stop in the fourth batch leaves unfinished folders of its own.
+    for folder in (paths.table, paths.snapshots):
+        spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/batch=3")
+    assert sorted(map(repr, read_transactions(spark, paths).collect())) == before
+    write(parts[3], 3)
+    whole = LandingStreamPaths(f"{scratch_dir}/whole")
+    _batch_writer(whole, snapshot_batches=2)(responses, 0)
+    assert sorted(map(repr, read_transactions(spark, paths).collect())) == sorted(map(repr, read_transactions(spark, whole).collect()))
