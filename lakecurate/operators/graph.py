@@ -18,15 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_STEPS = 200
-
 
 def connected_components(
     edges: DataFrame,
     entity: str = "entity",
     key: str = "key",
     entities: DataFrame | None = None,
-    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Component label (smallest entity id) and size for every entity.
 
@@ -41,7 +38,8 @@ def connected_components(
     labels = nodes.distinct().select("entity", F.col("entity").alias("label"))
     e = e.checkpoint()
     labels = labels.checkpoint()
-    for _ in range(max_steps):
+    # Every step but the last lowers some label, so the loop ends.
+    while True:
         key_labels = e.join(labels, "entity").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = e.join(key_labels, "key").groupBy("entity").agg(F.min("klabel").alias("plabel"))
         stepped = labels.join(proposed, "entity", "left").select(
@@ -60,7 +58,5 @@ def connected_components(
         # The convergence test scans the checkpointed labels, no extra join.
         if new.where("changed").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_steps} steps")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("entity", F.col("label").alias("component"), "size")

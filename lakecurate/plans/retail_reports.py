@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.functions.columns import cents, from_cents, safe_ratio, starts_with_c
 from lakecurate.operators.asof import latest_earlier_match
-from lakecurate.operators.ranking import rank_table
+from lakecurate.operators.ranking import rank_steps, step_score
 from lakecurate.operators.relational import scalar, top_k_per_group
 from lakecurate.plans.retail import UNKNOWN_CUSTOMER, read_retail_lines, run_clean_retail
 from lakecurate.session import run_concurrently, work_root
@@ -286,22 +286,22 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
         "frequency",
         "c",
     )
-    # About RANK_BUCKET_ROWS customers per ranking bucket.
-    buckets = max(1, min(1024, n // RANK_BUCKET_ROWS))
-    # The three rank tables are independent: build them as concurrent jobs.
-    rr, fr, mr = run_concurrently(
-        lambda: rank_table(per, "recency_days", "__rr", ascending=False, buckets=buckets),
-        lambda: rank_table(per, "frequency", "__fr", ascending=True, buckets=buckets),
-        lambda: rank_table(per, "c", "__mr", ascending=True, buckets=buckets),
+    # About RANK_BUCKET_ROWS customers per range of sorted values.
+    ranges = n // RANK_BUCKET_ROWS + 1
+    # The three rankings are independent: run them as concurrent jobs.
+    recency, frequency, monetary = run_concurrently(
+        lambda: rank_steps(per, "recency_days", n, 5, ascending=False, ranges=ranges),
+        lambda: rank_steps(per, "frequency", n, 5, ranges=ranges),
+        lambda: rank_steps(per, "c", n, 5, ranges=ranges),
     )
-    per = per.join(rr, "recency_days", "left").join(fr, "frequency", "left").join(mr, "c", "left")
-
-    def score(r):
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(r) - 1) / F.lit(n))).cast("int")
-
     return per.select(
-        "customer_id", "recency_days", "frequency", from_cents("c").alias("monetary"),
-        score("__rr").alias("r_score"), score("__fr").alias("f_score"), score("__mr").alias("m_score"),
+        "customer_id",
+        "recency_days",
+        "frequency",
+        from_cents("c").alias("monetary"),
+        step_score(F.col("recency_days"), recency, ascending=False).alias("r_score"),
+        step_score(F.col("frequency"), frequency).alias("f_score"),
+        step_score(F.col("c"), monetary).alias("m_score"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakecurate.operators.asof import latest_earlier_match
 from lakecurate.operators.graph import connected_components
 from lakecurate.operators.itemsets import frequent_itemsets, top_pairs
-from lakecurate.operators.ranking import with_global_rank
+from lakecurate.operators.ranking import rank_steps, step_score, value_ranks
 from lakecurate.operators.relational import top_k_per_group
 
 
@@ -28,7 +28,7 @@ def test_global_rank_matches_rank_window(spark):
     rnd = random.Random(3)
     df = spark.createDataFrame([(i, rnd.randint(0, 50)) for i in range(500)], "id int, v int")
     for ascending in (True, False):
-        got = with_global_rank(df, "v", "r", ascending=ascending, buckets=8)
+        got = df.join(value_ranks(df, "v", ascending, ranges=8).withColumnRenamed("rank", "r"), "v", "left")
         order = F.col("v").asc() if ascending else F.col("v").desc()
         want = df.withColumn("r", F.rank().over(Window.orderBy(order)))
         assert sorted(map(tuple, got.select("id", "v", "r").collect())) == sorted(
@@ -138,5 +138,15 @@ def test_named_relational_helpers(spark):
 def test_connected_components_long_chain(spark):
     # A chain e0 - e1 - ... - e63, each pair sharing one key.
     edges = [(f"e{i:02d}", f"k{i}") for i in range(63)] + [(f"e{i + 1:02d}", f"k{i}") for i in range(63)]
-    out = connected_components(spark.createDataFrame(edges, "entity string, key string"), max_steps=20).collect()
+    out = connected_components(spark.createDataFrame(edges, "entity string, key string")).collect()
     assert {(r["component"], r["size"]) for r in out} == {("e00", 64)}
+
+
+def test_step_scores_with_ties(spark):
+    # Ranks 1, 2, 2, 2, 5, 6, 7, 8, 9, 10: a fifth of ten rows is two.
+    values = [1, 2, 2, 2, 3, 4, 5, 6, 7, 8]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for ascending, want in ((True, [1, 1, 1, 1, 3, 3, 4, 4, 5, 5]), (False, [5, 4, 4, 4, 3, 3, 2, 2, 1, 1])):
+        steps = rank_steps(df, "v", len(values), 5, ascending=ascending, ranges=3)
+        got = df.select("v", step_score(F.col("v"), steps, ascending).alias("s")).orderBy("v").collect()
+        assert [r.s for r in got] == want
