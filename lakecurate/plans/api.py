@@ -9,6 +9,7 @@ unparseable bodies are quarantined with their request ids.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -27,13 +28,16 @@ from lakecurate.plans.customers import (
     read_engagement,
     region_last,
 )
-from lakecurate.session import run_folder, run_timestamp, warehouse_location
+from lakecurate.session import observed, run_folder, run_timestamp, warehouse_location
 from lakecurate.sinks.files import ensure_database, insert_by_name, parquet_stage, publish_declared
 from lakecurate.sources.files import quote, read_table
 from lakecurate.sources.http import fetch_urls
 
 DOC_FIELDS = [f.name for f in schemas.CUSTOMER_DOCUMENT.fields]
 
+#: What orders the versions of a customer's document, newest last.
+VERSION = ["fetched_at", "request_id", "doc_index"]
+
 PARSED_COLUMNS = ["request_id", "fetched_at", "doc_index"] + DOC_FIELDS
 
 
@@ -59,10 +63,15 @@ def parse_bodies(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     responses and bodies that are not valid JSON go to the quarantine with
     request id, url, status and reason.
     """
-    docs_type = T.ArrayType(schemas.CUSTOMER_DOCUMENT)
-    ok = landed.where(F.col("status") == 200).select(
-        "request_id", "url", "status", "fetched_at", F.from_json("body", docs_type).alias("docs")
-    )
+    # As the value of a field, a body must be one whole JSON value: text after it is an error.
+    wrapped = F.concat(F.lit('{"d":'), F.col("body"), F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    one = T.StructType([T.StructField("d", schemas.CUSTOMER_DOCUMENT)])
+    many = T.StructType([T.StructField("d", T.ArrayType(schemas.CUSTOMER_DOCUMENT))])
+    is_array = F.ltrim(F.translate("body", "\t\r\n", "   ")).startswith("[")
+    single = F.from_json(wrapped, one, strict)["d"]
+    docs = F.when(is_array, F.from_json(wrapped, many, strict)["d"]).when(single.isNotNull(), F.array(single))
+    ok = landed.where(F.col("status") == 200).select("request_id", "url", "status", "fetched_at", docs.alias("docs"))
     parsed = ok.where(F.col("docs").isNotNull()).select(
         "request_id", "fetched_at", F.posexplode("docs").alias("doc_index", "d")
     ).select("request_id", "fetched_at", F.col("doc_index").cast("int").alias("doc_index"), "d.*")
@@ -104,9 +113,9 @@ def api_landing_ingest(responses: DataFrame, folder: str) -> LandingRun:
     spark = responses.sparkSession
     parsed_responses = spark.read.parquet(parsed_path).select(F.count_distinct("request_id").alias("n")).first()["n"]
     counts = {
-        "landed": obs_landed.get["rows"],
+        "landed": observed(obs_landed).get("rows", 0),
         "parsed_responses": parsed_responses,
-        "quarantined": obs_q.get["rows"],
+        "quarantined": observed(obs_q).get("rows", 0),
     }
     return LandingRun(landing=f"{folder}/landing", parsed=parsed_path, quarantine=quarantine_path, counts=counts)
 
@@ -118,7 +127,7 @@ def latest_documents(updates: DataFrame) -> DataFrame:
     customer fetched many times costs one row per task before the shuffle.
     """
     version = F.struct("fetched_at", "request_id", "doc_index")
-    payload = F.struct(*[F.col(c) for c in ["request_id", "doc_index"] + DOC_FIELDS])
+    payload = F.struct(*[F.col(c) for c in VERSION + DOC_FIELDS])
     return (
         updates.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -144,13 +153,15 @@ def one_document_per_id(docs: DataFrame) -> DataFrame:
 def upsert_profiles(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge updates into base documents by customer id, whole documents replacing.
 
-    ``base`` may already be a merged table (with ``source``, ``request_id``
-    and ``doc_index``); then merging the same updates again changes nothing.
+    ``base`` may already be a merged table (with ``source`` and the version
+    columns); then merging the same updates again changes nothing, and a late
+    response that is older than the stored document does not replace it.
     """
     if "source" not in base.columns:
         base = one_document_per_id(base).select(
             "customer_id",
             F.lit("base").alias("source"),
+            F.lit(None).cast("timestamp").alias("fetched_at"),
             F.lit(None).cast("bigint").alias("request_id"),
             F.lit(None).cast("int").alias("doc_index"),
             *[c for c in DOC_FIELDS if c != "customer_id"],
@@ -159,12 +170,12 @@ def upsert_profiles(base: DataFrame, updates: DataFrame) -> DataFrame:
     b = base.alias("b")
     u = latest.alias("u")
     joined = b.join(u, F.col("b.customer_id") == F.col("u.customer_id"), "full")
-    has_u = F.col("u.customer_id").isNotNull()
+    stored, new = (F.struct(*[F.col(f"{side}.{c}") for c in VERSION]) for side in "bu")
+    has_u = F.col("u.customer_id").isNotNull() & (F.col("b.request_id").isNull() | (new >= stored))
     return joined.select(
         F.coalesce(F.col("u.customer_id"), F.col("b.customer_id")).alias("customer_id"),
         F.when(has_u, F.lit("api")).otherwise(F.col("b.source")).alias("source"),
-        F.when(has_u, F.col("u.request_id")).otherwise(F.col("b.request_id")).alias("request_id"),
-        F.when(has_u, F.col("u.doc_index")).otherwise(F.col("b.doc_index")).alias("doc_index"),
+        *[F.when(has_u, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in VERSION],
         *[
             F.when(has_u, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
             for c in DOC_FIELDS
@@ -215,19 +226,28 @@ def refresh_customer_360(
 ) -> DataFrame:
     """Rewrite the published customer-360 table for customers with updates.
 
-    Only region partitions that hold an updated customer's old or new rows are
-    replaced (a dynamic partition overwrite of the table's files); inside them
-    the rows of other customers are copied unchanged, load time included, and
-    the updated customers' old rows are dropped wherever they were. The new
-    partition contents are staged first, so the table is not read while it is
-    overwritten. A partition left with no rows is dropped from the table.
+    Customers count as updated if their rows change in anything but the load
+    time, so a second run with the same profiles changes nothing. Only region
+    partitions that hold an updated customer's old or new rows are replaced;
+    inside them the rows of other customers are copied unchanged, load time
+    included, and the updated customers' old rows are dropped wherever they
+    were. New contents go to fresh folders that the partitions are then pointed
+    at, so a stop leaves the old or the new rows. An emptied partition, that of
+    NULL included, is dropped from the table.
     """
     run_ts = run_ts or run_timestamp()
     updated = profiles.where(F.col("source") == "api").select(*DOC_FIELDS)
-    updated_ids = updated.select("customer_id").distinct()
-    rollup = engagement_rollup(engagement.join(updated_ids, "customer_id", "left_semi"))
+    api_ids = updated.select("customer_id").distinct()
+    rollup = engagement_rollup(engagement.join(api_ids, "customer_id", "left_semi"))
     fresh = region_last(curate_customers(flatten_transactions(updated), rollup, run_ts))
     current = spark.table(quote(table))
+    # An empty partition value is stored as NULL.
+    fresh = fresh.withColumn("region", F.nullif("region", F.lit("")))
+    fresh = parquet_stage(fresh.select(*current.columns), f"{staging}/fresh_rows")
+    updated_ids = parquet_stage(
+        _changed_customers(current.join(api_ids, "customer_id", "left_semi"), fresh), f"{staging}/updated_customers"
+    )
+    fresh = fresh.join(updated_ids, "customer_id", "left_semi")
     old_of_updated = current.join(updated_ids, "customer_id", "left_semi")
     regions = old_of_updated.select("region").unionByName(fresh.select("region")).distinct()
     # A NULL region is a partition too, so match regions NULL-safely.
@@ -236,24 +256,36 @@ def refresh_customer_360(
         .alias("c")
         .join(regions.alias("r"), F.col("c.region").eqNullSafe(F.col("r.region")), "left_semi")
     )
-    staged = parquet_stage(kept.unionByName(fresh).select(*current.columns), f"{staging}/refreshed_partitions")
     # Partition values are a small bounded set (one per region).
     touched = {r["region"] for r in parquet_stage(regions, f"{staging}/regions").collect()}
-    written = {r["region"] for r in staged.select("region").distinct().collect()}
-    (
-        staged.hint("rebalance", "region").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("region")
-        .parquet(table_location(spark, table))
-    )
-    spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
-    for region in sorted(r for r in touched - written if r):
-        value = region.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION (region = '{value}')")
+    if not touched:
+        return current
+    target = f"{table_location(spark, table)}-{uuid.uuid4().hex}"
+    rows = kept.unionByName(fresh).select(*current.columns)
+    rows.hint("rebalance", "region").write.partitionBy("region").parquet(target)
+    written = {r["region"] for r in spark.read.schema(rows.schema).parquet(target).select("region").distinct().collect()}
+    partition_folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for region in sorted(touched, key=str):
+        value = "null" if region is None else "'" + region.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        partition = f"PARTITION (region = {value})"
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS {partition}")
+        if region in written:
+            spark.sql(f"ALTER TABLE {quote(table)} ADD {partition} LOCATION '{target}/{partition_folder("region", region)}'")
     spark.sql(f"REFRESH TABLE {quote(table)}")
     return spark.table(quote(table))
 
 
+def _changed_customers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers whose rows differ in anything but the load time."""
+
+    def digest(df: DataFrame, name: str) -> DataFrame:
+        row = F.xxhash64(*[c for c in df.columns if c != "load_timestamp"]).cast("decimal(38,0)")
+        return df.groupBy("customer_id").agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(name))
+
+    both = digest(old, "old").join(digest(new, "new"), "customer_id", "full")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("customer_id")
+
+
 CUSTOMER_360_REFRESH_TABLE = "customer360.curated_customers_refreshed"
 PROFILE_TABLE = "customer360.customer_profiles"
 DECLARED_TABLE = "customer360.curated_declared"

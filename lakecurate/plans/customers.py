@@ -19,7 +19,7 @@ from lakecurate.functions.columns import engagement_score, load_stamp, threshold
 from lakecurate.operators.cleanse import dedup_by_key, fill_defaults, require_not_null
 from lakecurate.operators.nested import project_paths, unnest_outer
 from lakecurate.operators.relational import enrich_left, filter_serving
-from lakecurate.session import run_concurrently, run_folder, run_timestamp, warehouse_location
+from lakecurate.session import observed, run_concurrently, run_folder, run_timestamp, warehouse_location
 from lakecurate.sinks.files import ensure_database, parquet_stage, publish_partitioned
 from lakecurate.sources.files import CORRUPT_COLUMN, json_scan, quote, read_table
 
@@ -294,10 +294,10 @@ def customer_360(
         ensure_database(spark, table.split(".")[0], database_location)
     publish_partitioned(region_last(curated), table, "region")
     counts = {
-        "customer_records": obs_c.get.get("records"),
-        "customer_records_malformed": obs_c.get.get("malformed"),
-        "engagement_records": obs_e.get.get("records"),
-        "engagement_records_malformed": obs_e.get.get("malformed"),
+        "customer_records": observed(obs_c).get("records", 0),
+        "customer_records_malformed": observed(obs_c).get("malformed", 0),
+        "engagement_records": observed(obs_e).get("records", 0),
+        "engagement_records_malformed": observed(obs_e).get("malformed", 0),
     }
     return Customer360Run(table=table, staging=staging, run_ts=run_ts, counts=counts)
 

@@ -26,7 +26,7 @@ from lakecurate.functions.columns import (
 )
 from lakecurate.operators.cleanse import rename_columns
 from lakecurate.operators.relational import top_k
-from lakecurate.session import run_concurrently, run_folder, warehouse_location
+from lakecurate.session import observed, run_concurrently, run_folder, warehouse_location
 from lakecurate.sinks.files import csv_export, ensure_database, parquet_stage, publish_partitioned
 from lakecurate.sources.files import csv_scan, quote, read_table
 
@@ -252,9 +252,9 @@ def retail_job(
     )
     counts = {
         "raw": raw_rows,
-        "distinct": obs_clean.get["rows"] + obs_quarantine.get["rows"],
-        "clean": obs_clean.get["rows"],
-        "published": obs_published.get["rows"],
+        "distinct": observed(obs_clean).get("rows", 0) + observed(obs_quarantine).get("rows", 0),
+        "clean": observed(obs_clean).get("rows", 0),
+        "published": observed(obs_published).get("rows", 0),
     }
     return RetailRun(table=table, staging=staging, export=export, quarantine=quarantine_path, counts=counts)
 
@@ -290,8 +290,8 @@ def run_retail_row_audit(spark: SparkSession, folder: str, table: str = RETAIL_T
 
 
 def run_retail_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected distinct raw lines of ``folder`` with their reasons."""
-    return retail_quarantine(read_retail_lines(spark, folder))
+    """Writes the rejected distinct raw lines of ``folder`` with their reasons; returns what was written."""
+    return parquet_stage(retail_quarantine(read_retail_lines(spark, folder)), f"{run_folder(spark, 'retail')}/quarantine")
 
 
 def run_retail_quality_report(spark: SparkSession, folder: str) -> DataFrame:

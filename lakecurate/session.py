@@ -14,7 +14,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -86,6 +87,18 @@ def run_concurrently(*actions):
     return [f.result() for f in futures]
 
 
+def observed(observation: Observation) -> dict:
+    """Metrics of an observed write; empty if Spark knew the input to be empty and did not run it."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
+
 def warehouse_location(spark: SparkSession, database: str) -> str:
-    """Where a database created by a job keeps its tables: under the shared root."""
-    return f"{job_folder(spark, 'warehouse')}/{database}.db"
+    """Where a database created by a job keeps its tables: in the session's warehouse.
+
+    The warehouse (``spark.sql.warehouse.dir``) is the same for every session,
+    unlike checkpoint folders, which may be cleaned up.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db"

@@ -6,6 +6,7 @@ result as one clean run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,19 +69,27 @@ def publish_partitioned(
     text table instead (it needs a Hive-enabled session, non-strict dynamic
     partitioning, and reads NULL partition values back as a placeholder
     string). Returns the table read back.
+
+    Without a ``location``, every run writes to a fresh folder beside the
+    database's tables and then points the table at it. Files that a stopped run
+    left behind are never in the way, and readers keep the old rows until the
+    new ones are complete.
     """
     spark = df.sparkSession
     if "." in table:
         ensure_database(spark, table.split(".")[0])
-    writer = (
+    if not location:
+        database, _, name = table.rpartition(".")
+        root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        location = f"{root}/{name}-{uuid.uuid4().hex}"
+    (
         df.hint("rebalance", partition_col)
         .write.format(file_format)
         .mode("overwrite")
         .partitionBy(partition_col)
+        .option("path", location)
+        .saveAsTable(table)
     )
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(table)
     return spark.table(table)
 
 

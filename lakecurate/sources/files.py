@@ -68,6 +68,8 @@ def csv_scan(
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # An empty field is null and "" an empty string; no exported text is this character.
+        .option("nullValue", "\x00")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

@@ -30,40 +30,41 @@ def sess(sid, seconds, pages):
     return (sid, ("mobile", "ios", "4.2.1"), seconds, pages, "2024-01-02")
 
 
-def golden(spark):
-    """Six invented customers covering the recorded demo outcomes."""
+def small_shop(spark):
+    """Five customers with transactions and five with sessions, made up for the test."""
     customers = spark.createDataFrame([
-        doc("C1", [txn("T1", 4599.5), txn("T2", 1200.0)]),
-        doc("C2", [txn("T3", 899.99), txn("T4", 15999.0, "refunded"), txn("T5", 349.0)]),
-        doc("C3", [txn("T6", 220.0)]),
-        doc("C4", [txn("T7", 5400.0, "pending"), txn("T8", 780.0)]),
-        doc("C5", []),
+        doc("K1", [txn("A1", 30.25), txn("A2", 6100.0), txn("A3", 12.0, "pending")]),
+        doc("K2", [txn("B1", 5000.0)]),
+        doc("K3", []),
+        doc("K4", [txn("D1", 74.9), txn("D2", 5001.5, "refunded")]),
+        doc("K5", [txn("E1", 410.0)]),
     ], schemas.CUSTOMER_DOCUMENT)
     engagement = spark.createDataFrame([
-        ("C1", [sess("s1", 320, ["a", "b", "c"]), sess("s2", 145, ["a", "b"])], ("gold", 100, "2024-01-01")),
-        ("C2", [sess("s3", 210, ["a", "b"])], ("silver", 50, "2024-01-01")),
-        ("C3", [sess("s4", 95, ["a"]), sess("s5", 402, ["a", "b", "c"])], ("bronze", 10, "2024-01-01")),
-        ("C4", [sess("s6", 500, ["a", "b", "c", "d"])], ("gold", 80, "2024-01-01")),
-        ("C6", [sess("s7", 60, ["a"])], ("bronze", 5, "2024-01-01")),
+        # 60 + 240 = 300 s over 2 sessions with (1 + 5) / 2 = 3 pages each.
+        ("K1", [sess("p", 60, ["a"]), sess("q", 240, ["a", "b", "c", "d", "e"])], ("silver", 7, "2024-03-01")),
+        # 180 s with 2 pages.
+        ("K2", [sess("r", 180, ["a", "b"])], ("gold", 9, "2024-03-01")),
+        # 30 + 30 + 60 = 120 s over 3 sessions with 1 page each.
+        ("K4", [sess("s", 30, ["a"]), sess("t", 30, ["b"]), sess("u", 60, ["c"])], ("bronze", 1, "2024-03-01")),
+        ("K5", [sess("v", 600, ["a", "b", "c", "d"])], ("gold", 3, "2024-03-01")),
+        ("K9", [sess("w", 15, ["a"])], ("bronze", 2, "2024-03-01")),
     ], schemas.ENGAGEMENT_RECORD)
     return customers, engagement
 
 
-def test_golden_numbers(spark):
-    customers, engagement = golden(spark)
-    flat = flatten_transactions(customers)
-    rollup = engagement_rollup(engagement)
-    assert flat.count() == 9
-    assert rollup.count() == 5
+def test_small_shop(spark):
+    customers, engagement = small_shop(spark)
+    flat, rollup = flatten_transactions(customers), engagement_rollup(engagement)
+    # Seven transactions, and one row for the customer without any.
+    assert flat.count() == 8 and rollup.count() == 5
     curated = curate_customers(flat, rollup, RUN_TS)
-    assert curated.count() == 9
     scores = {r["customer_id"]: r["engagement_score"] for r in curated.collect()}
-    assert scores == {"C1": 27.13, "C2": 10.5, "C3": 24.85, "C4": 41.67, "C5": None}
+    # Minutes times one more than the pages per session: 5 * 4, 3 * 3, 2 * 2 and 10 * 5.
+    assert scores == {"K1": 20.0, "K2": 9.0, "K3": None, "K4": 4.0, "K5": 50.0}
     high = {(r["customer_id"], r["txn_id"]) for r in curated.where("is_high_value").collect()}
-    assert high == {("C2", "T4"), ("C4", "T7")}
-    c5 = curated.where("customer_id = 'C5'").first()
-    assert (c5["loyalty_tier"], c5["total_sessions"], c5["txn_amount"], c5["txn_status"]) == ("unrated", 0, 0.0, "unknown")
-    assert high_value_shortlist(curated).count() == 6
+    assert high == {("K1", "A2"), ("K4", "D2")}
+    k3 = curated.where("customer_id = 'K3'").first()
+    assert (k3["loyalty_tier"], k3["total_sessions"], k3["txn_amount"], k3["txn_status"]) == ("unrated", 0, 0.0, "unknown")
 
 
 def test_empty_sessions_and_missing_pages(spark):
@@ -153,3 +154,16 @@ def test_customer_360_from_json_counts_malformed_lines(spark, scratch_dir):
     assert set(rows) == {"C1", "C3"}
     assert rows["C3"]["name"] == "Zoë" and rows["C3"]["is_high_value"]
     assert rows["C1"]["loyalty_tier"] == "gold" and rows["C1"]["engagement_score"] is None
+
+
+def test_customer_360_without_engagement_and_after_a_stop(spark, scratch_dir):
+    customers, engagement = small_shop(spark)
+    for i in range(2):
+        run = customer_360(
+            spark, customers, engagement.limit(0), table="stopped_run.curated", staging=f"{scratch_dir}/{i}",
+            database_location=f"{scratch_dir}/db",
+        )
+        assert run.counts["customer_records"] == 5 and run.counts["engagement_records"] == 0
+        assert spark.table("stopped_run.curated").count() == 8
+        # What a stopped first publish leaves: files, but no table.
+        spark.sql("DROP TABLE stopped_run.curated")

@@ -48,3 +48,42 @@ def test_refresh_matches_duckdb_apart_from_load_times(spark, sf001):
 
     got = run_customer_360_refresh(spark, sf001).drop("load_timestamp")
     assert_same_rows(spark_rows(got), duck_rows(duck(sf001), REFRESHED_ROWS_WITHOUT_LOAD_TIME_SQL))
+
+
+def test_invalid_bodies_are_quarantined(spark):
+    from lakecurate.plans.api import parse_bodies
+
+    good = ['[{"customer_id": "A"}, {"customer_id": "B"}]', ' {"customer_id": "C"}', '\n[\n{"customer_id": "D"}]\n', "[]"]
+    bad = ['[{"customer_id": "E"}] text', '{"customer_id": "F"}{"customer_id": "G"}', "[{'customer_id': 'H'}]", '[{"customer_id": "I"', "", None]
+    rows = [(i, "u", None, 200, "application/json", b) for i, b in enumerate(good + bad)]
+    docs, quarantine = parse_bodies(spark.createDataFrame(rows, schemas.API_RESPONSE))
+    assert sorted(r.customer_id for r in docs.collect()) == ["A", "B", "C", "D"]
+    assert sorted(r.request_id for r in quarantine.collect()) == list(range(len(good), len(rows)))
+
+
+def test_late_older_response_does_not_replace_a_newer_one(spark):
+    def parsed(name, day, request):
+        doc = spark.createDataFrame([("A", name, None, None, None, None, None)], schemas.CUSTOMER_DOCUMENT)
+        return doc.selectExpr(f"timestamp'2024-01-{day:02}' AS fetched_at", f"{request}L AS request_id", "0 AS doc_index", "*")
+
+    base = spark.createDataFrame([("A", "base", None, None, None, None, None)], schemas.CUSTOMER_DOCUMENT)
+    once = upsert_profiles(base, parsed("new", 9, 1))
+    assert upsert_profiles(once, parsed("late", 5, 2)).first().name == "new"
+    assert upsert_profiles(once, parsed("newer", 10, 3)).first().name == "newer"
+
+
+def test_refresh_twice_changes_nothing_and_empties_the_null_region(spark, scratch_dir):
+    def docs(region):
+        t = [("T", 5.0, "EUR", "x", "2024-01-01T00:00:00Z", "completed")]
+        return spark.createDataFrame([("A", "n", region, None, None, t, None)], schemas.CUSTOMER_DOCUMENT)
+
+    other = spark.createDataFrame([("B", "n", "EMEA", None, None, None, None)], schemas.CUSTOMER_DOCUMENT)
+    none = spark.createDataFrame([], schemas.ENGAGEMENT_RECORD)
+    customer_360(spark, docs(None).union(other), none, "refresh_null.t", f"{scratch_dir}/0", database_location=f"{scratch_dir}/db")
+    update = docs("APAC").selectExpr("timestamp'2024-02-01' AS fetched_at", "1L AS request_id", "0 AS doc_index", "*")
+    profiles = upsert_profiles(docs(None), update)
+    seen = []
+    for day in (1, 2):
+        run_ts = datetime(2024, 6, day, tzinfo=timezone.utc)
+        seen.append(sorted(map(repr, refresh_customer_360(spark, "refresh_null.t", profiles, none, f"{scratch_dir}/{day}", run_ts).collect())))
+    assert seen[0] == seen[1] and len(seen[0]) == 2 and not any("region=None" in r for r in seen[0])
