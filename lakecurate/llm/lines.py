@@ -28,14 +28,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(SPACES))
+
+
 def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def line_key(line: Column) -> Column:
     """Hash of a line without outer blanks and letter case; null for a blank line."""
-    bare = F.lower(F.trim(F.translate(line, "\t\r\x0b\x0c", "    ")))
-    return F.when(bare != "", F.xxhash64(bare))
+    return F.when(bare(line) != "", F.xxhash64(F.lower(bare(line))))
 
 
 def frequent_lines(
@@ -146,30 +149,32 @@ def judge_quality(
     often = frequent_lines(docs, host_column, text_column, share, least_texts)
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     words = F.filter(F.split(text, f"[{SPACES}]+"), lambda w: w != "")
-    bare = lambda x: F.char_length(F.translate(x, SPACES, ""))
-    lines = F.filter(F.split(text, "\n"), lambda x: bare(x) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: bare(x) != "")
     figures = F.struct(
-        let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"))).alias("words"),
-        bare(text).cast("long").alias("word_chars"),
-        (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        let(
+            words,
+            lambda w: F.struct(
+                F.size(w).cast("long").alias("n_words"),
+                F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+                repeated_words(w).alias("n_repeat_words"),
+            ),
+        ).alias("words"),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         # With these the text itself need not take part in the join below.
-        F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), bare(x).cast("long").alias("chars"))).alias("lines"),
+        F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), F.char_length(bare(x)).alias("chars"))).alias("lines"),
     )
     joined = _with_frequent(docs.withColumn("_figures", figures), F.col(f"`{host_column}`"), often)
-    lost = F.aggregate(
-        F.filter(F.col("_figures.lines"), lambda x: F.coalesce(F.array_contains(F.col("_keys"), x["key"]), F.lit(False))),
-        F.lit(0).cast("long"),
-        lambda n, x: n + x["chars"],
-    )
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    lost = chars(F.filter(F.col("_figures.lines"), lambda x: F.array_contains(F.col("_keys"), x["key"])))
     f = F.col("_figures")
     failed = (f["words"]["n_words"] < MIN_WORDS) | (
         100 * f["words"]["n_repeat_words"] > MAX_REPEATED_PERCENT * f["words"]["n_words"]
     )
-    depleted = F.when(F.size("_keys") > 0, lost > (1 - least_kept) * f["word_chars"]).otherwise(F.lit(False))
+    depleted = F.when(F.size("_keys") > 0, lost > (1 - least_kept) * chars(f["lines"])).otherwise(F.lit(False))
     quality = F.struct(
         f["words"]["n_words"].alias("n_words"),
-        f["word_chars"].alias("word_chars"),
+        f["words"]["word_chars"].alias("word_chars"),
         f["n_symbols"].alias("n_symbols"),
         f["n_dup_lines"].alias("n_dup_lines"),
         f["words"]["n_repeat_words"].alias("n_repeat_words"),
