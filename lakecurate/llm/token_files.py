@@ -27,7 +27,7 @@ from lakecurate.session import run_folder
 #: Ids between two bit offsets, ids that a row of the files gathers at least, longest code.
 BLOCK_IDS, ROW_IDS, CODE_BITS = 512, 1 << 19, 16
 #: Word pieces whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 #: New pieces encoded in one call.
 RUN = 200
