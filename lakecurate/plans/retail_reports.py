@@ -17,7 +17,8 @@ from lakecurate.operators.asof import latest_earlier_match
 from lakecurate.operators.ranking import rank_steps, step_score
 from lakecurate.operators.relational import scalar, top_k_per_group
 from lakecurate.plans.retail import UNKNOWN_CUSTOMER, read_retail_lines, run_clean_retail
-from lakecurate.session import run_concurrently, work_root
+from lakecurate.session import run_concurrently, run_folder, work_root
+from lakecurate.sinks.files import parquet_stage
 
 # Rows per bucket when ranking customers over the whole table.
 RANK_BUCKET_ROWS = 50_000
@@ -253,6 +254,7 @@ def cancellation_matching(clean: DataFrame) -> DataFrame:
         time_col="invoice_date",
         tiebreak="purchase_invoice",
         carry=["purchase_invoice", "purchase_date"],
+        period="month",
     )
     return matched.select(
         "return_invoice", "product_id", "customer_id", "return_date", "return_quantity",
@@ -411,7 +413,10 @@ def run_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cancellation_matching(spark: SparkSession, folder: str) -> DataFrame:
-    return cancellation_matching(run_clean_retail(spark, folder))
+    """Return lines of ``folder`` with the purchases they undo; the clean lines are read and deduplicated once."""
+    columns = ["invoice_id", "product_id", "customer_id", "invoice_date", "quantity"]
+    lines = _known(_dated(run_clean_retail(spark, folder))).select(*columns)
+    return cancellation_matching(parquet_stage(lines, f"{run_folder(spark, 'cancellation_matching')}/lines"))
 
 
 def run_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:

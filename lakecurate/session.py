@@ -9,7 +9,6 @@ folder, which is also registered as its checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -55,15 +54,6 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def run_timestamp() -> datetime:
     """One load instant per run, fixed on the driver before any action."""
     return datetime.now(timezone.utc).replace(tzinfo=timezone.utc)

@@ -80,10 +80,11 @@ def fetch_urls(
     ``transport(url, timeout) -> (status, body)`` does the request (the
     standard-library client by default, which also reads ``file:`` URLs).
     A non-200 status or an exception is recorded in ``error``; with
-    ``fail_on_error`` it fails the job instead.
+    ``fail_on_error`` it fails the job instead. The URLs are dealt evenly to
+    ``partitions`` tasks, four for each core of the cluster if not given, since
+    even a short list of URLs takes long to fetch.
     """
     transport = transport or urllib_transport
     src = urls.select(F.col(url_col).cast("string").alias("url"))
-    if partitions:
-        src = src.repartition(partitions)
+    src = src.repartition(partitions or 4 * urls.sparkSession.sparkContext.defaultParallelism)
     return src.mapInArrow(_fetcher(transport, timeout, fail_on_error), FETCH_SCHEMA)

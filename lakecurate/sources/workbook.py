@@ -5,8 +5,9 @@ Each workbook is one task: Spark lists the files (``binaryFile``), and a
 resolves sheet names and shared strings, and streams every row of every
 requested sheet out in bounded batches as (workbook, sheet, row_num, cells),
 cells as text in column order with skipped cells NULL. Row 0 is the sheet's
-first row (its header). Number cells keep their stored text, so dates stored
-as day serials stay serials for the consolidation step to convert.
+first row (its header). Number cells become their shortest decimal text, so
+dates stored as day serials stay serials for the consolidation step to convert.
+A workbook that cannot be read gives one row with its name alone.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -32,6 +35,9 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 BATCH_ROWS = 4096
 
+#: What a cut-off, damaged, encrypted or foreign file raises while it is read.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, EOFError, RuntimeError)
+
 
 def _column_index(ref: str) -> int:
     """0-based column of a cell reference such as 'C12'."""
@@ -45,8 +51,16 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated text of all <t> descendants (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """The text of a string item: plain, or all its formatted runs (reading aids for it left out)."""
+    return "".join(t.text or "" for t in [*node.findall(f"{_MAIN}t"), *node.findall(f"{_MAIN}r/{_MAIN}t")])
+
+
+def _number_text(text: str) -> str:
+    """Shortest decimal text of a stored number: 17000003 for 1.7000003E7 and 17000003.0."""
+    if text.isdigit():
+        return text
+    short = format(Decimal(repr(float(text))), "f")
+    return short.removesuffix(".0")
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -83,7 +97,7 @@ def _cell_text(c, shared: list[str]) -> str | None:
         return shared[idx] if 0 <= idx < len(shared) else None
     if kind == "b":
         return "TRUE" if v.text.strip() == "1" else "FALSE"
-    return v.text
+    return _number_text(v.text) if kind in (None, "n") else v.text
 
 
 def iter_sheet_rows(name: str, data: bytes, sheets: Sequence[str] | None = None) -> Iterator[tuple]:
@@ -94,6 +108,7 @@ def iter_sheet_rows(name: str, data: bytes, sheets: Sequence[str] | None = None)
             if sheets is not None and sheet not in sheets:
                 continue
             with zf.open(path) as fh:
+                number = -1
                 for _, row in ElementTree.iterparse(fh):
                     if row.tag != f"{_MAIN}row":
                         continue
@@ -103,7 +118,7 @@ def iter_sheet_rows(name: str, data: bytes, sheets: Sequence[str] | None = None)
                         col = _column_index(ref) if ref else pos
                         cells[col] = _cell_text(c, shared)
                     width = max(cells) + 1 if cells else 0
-                    number = int(row.get("r")) - 1 if row.get("r") else None
+                    number = int(row.get("r")) - 1 if row.get("r") else number + 1
                     yield name, sheet, number, [cells.get(i) for i in range(width)]
                     row.clear()
 
@@ -124,7 +139,12 @@ def _decoder(sheets: Sequence[str] | None):
             paths = batch.column(0).to_pylist()
             contents = batch.column(1).to_pylist()
             for path, content in zip(paths, contents):
-                for rec in iter_sheet_rows(path, content, sheets):
+                # All or nothing: a workbook that breaks off gives no rows.
+                try:
+                    rows = list(iter_sheet_rows(path, content, sheets))
+                except UNREADABLE:
+                    rows = [(path, None, None, None)]
+                for rec in rows:
                     buf.append(rec)
                     if len(buf) >= BATCH_ROWS:
                         yield flush()
@@ -135,11 +155,13 @@ def _decoder(sheets: Sequence[str] | None):
     return decode
 
 
-def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str] | None = None) -> DataFrame:
-    """Rows of every ``.xlsx`` workbook under ``path``, one task per workbook."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True)
-        .load(path).select("path", "content")
-    )
+def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
+    """Rows of every workbook in ``files``, which holds ``path`` and ``content``."""
     # Spread workbooks over tasks; one workbook is never split.
-    return files.repartition("path").mapInArrow(_decoder(sheets), SHEET_ROWS_SCHEMA)
+    return files.select("path", "content").repartition("path").mapInArrow(_decoder(sheets), SHEET_ROWS_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str] | None = None) -> DataFrame:
+    """Rows of every ``.xlsx`` workbook under ``path``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True)
+    return decode_workbooks(files.load(path), sheets)
