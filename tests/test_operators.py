@@ -47,6 +47,19 @@ def test_latest_earlier_match(spark):
     assert got == {"r1": "i3", "r2": "i1", "r3": None, "r4": None}
 
 
+def test_latest_earlier_match_across_months(spark):
+    probes = spark.createDataFrame(
+        [("c", "2024-03-05", "r1"), ("c", "2024-01-02", "r2"), ("c", "2024-06-01", "r3"), ("d", "2024-03-01", "r4"), ("c", None, "r5")],
+        "cust string, t string, id string").withColumn("t", F.to_timestamp("t"))
+    refs = spark.createDataFrame(
+        [("c", "2024-01-03", "i1"), ("c", "2024-01-20", "i2"), ("c", "2024-03-06", "i3"), ("c", "2024-03-31", "i4"), ("d", "2024-04-01", "i5")],
+        "cust string, t string, inv string").withColumn("t", F.to_timestamp("t"))
+    for period in (None, "month", "day"):
+        got = latest_earlier_match(probes, refs, ["cust"], "t", "inv", ["inv"], period=period)
+        assert {r["id"]: r["match_inv"] for r in got.collect()} == {
+            "r1": "i2", "r2": None, "r3": "i4", "r4": None, "r5": None}
+
+
 def test_connected_components_brute_force(spark):
     rnd = random.Random(11)
     entities = [f"e{i:02d}" for i in range(40)]

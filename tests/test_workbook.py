@@ -2,7 +2,10 @@
 
 import zipfile
 
+from pyspark.sql import functions as F
+
 from lakecurate.plans.sheets import consolidate_sheets
+from lakecurate.plans.workbook_job import retail_from_workbooks
 from lakecurate.sources.workbook import read_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -44,3 +47,34 @@ def test_workbook_rows_and_consolidation(spark, scratch_dir):
     out = consolidate_sheets(rows).first()
     assert out["invoice"] == "900" and out["stock_code"] is None and out["customer_id"] == 12345.0
     assert str(out["invoice_date"]) == "2024-01-30 10:30:00"
+
+
+def test_retail_lines_from_uploads(spark, scratch_dir):
+    # Made-up workbooks: one uploaded twice, one cut off.
+    text = lambda ref, v: f'<c r="{ref}" t="inlineStr"><is>{v}</is></c>'
+    names = ["invoice ", "STOCKCODE", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    header = "".join(text(f"{c}1", f"<t>{n}</t>") for c, n in zip("ABCDEFGH", names))
+    line = ('<c r="A2"><v>1.7000003E7</v></c><c r="B2"><v>21018</v></c>'
+            + text("C2", '<r><t>blue </t></r><r><t>mug</t></r><rPh><t>aid</t></rPh>')
+            + '<c r="D2"><v>3.0</v></c><c r="E2"><v>45321.4375</v></c><c r="F2"><v>2.5</v></c><c r="G2"><v>1004</v></c>')
+    free = '<c r="A3"><v>9</v></c><c r="D3"><v>0</v></c><c r="F3"><v>1</v></c>'
+    write_xlsx(f"{scratch_dir}/a.xlsx", {"Notes": [line], "Year A": [header, line, free], "Year B": [header, line]})
+    content = open(f"{scratch_dir}/a.xlsx", "rb").read()
+    uploads = spark.createDataFrame(
+        [("a", content), ("b", content), ("c", content[: len(content) // 2]), ("d", None)], "path string, content binary")
+    run = retail_from_workbooks(spark, uploads, "uploads_test.lines", f"{scratch_dir}/staging")
+    rows = [tuple(r) for r in spark.table("uploads_test.lines").withColumn("invoice_date", F.col("invoice_date").cast("string")).collect()]
+    assert rows == [("17000003", "21018", "blue mug", 3, "2024-01-30 10:30:00", 2.5, "1004", 7.5, None)]
+    assert run.retail.counts == {"raw": 6, "distinct": 2, "clean": 1, "published": 1}
+    assert sorted(r[0] for r in run.unreadable.collect()) == ["c", "d"]
+    assert sorted(map(tuple, run.sheet_rows.collect())) == [
+        ("a", "Year A", 2), ("a", "Year B", 1), ("b", "Year A", 2), ("b", "Year B", 1)]
+
+
+def test_only_digits_are_numbers(spark):
+    names = ["Quantity", "Price"]
+    rows = spark.createDataFrame(
+        [("w", "s", 0, names), ("w", "s", 1, ["3d", "3d"]), ("w", "s", 2, [" 3 ", "1e2"]), ("w", "s", 3, ["3.5", "NaN"])],
+        "workbook string, sheet string, row_num int, cells array<string>")
+    got = {r["row_num"]: (r["quantity"], r["price"]) for r in consolidate_sheets(rows).collect()}
+    assert got == {1: (None, None), 2: (3, 100.0), 3: (None, None)}
