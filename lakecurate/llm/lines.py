@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lakecurate.llm.scan import written
 
-#: A line is boilerplate from this share of a host's texts on, on at least so many texts.
-BOILERPLATE_RATIO, BOILERPLATE_TEXTS = 0.05, 20
+#: A line is boilerplate from this share of a host's texts on; on fewer texts it may be chance.
+BOILERPLATE_RATIO, BOILERPLATE_TEXTS = 0.05, 3
 #: A line is frequent from this share of a host's texts on; a text is depleted that keeps less of its words' characters.
-FREQUENT_SHARE, FREQUENT_TEXTS, LEAST_KEPT = 0.05, 20, 0.5
+FREQUENT_SHARE, FREQUENT_TEXTS, LEAST_KEPT = 0.05, 3, 0.5
 
 MIN_WORDS, WINDOW_WORDS, MAX_REPEATED_PERCENT = 20, 8, 30
 SPACES = " \t\n\x0b\x0c\r"

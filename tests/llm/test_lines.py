@@ -48,11 +48,26 @@ def test_boilerplate_goes_and_depleted_pages_are_rejected(spark):
     assert lines.drop_boilerplate(df).columns == df.columns and len(out) == len(rows) - 1
     assert out[3].text == f"{text(3)}\n\nlast 3" and out[3].lines_dropped == 1
     assert out[103].text == text(3) and out[400].text == "w"
-    assert out[203].text == rows[73][1] and out[300].text == text(999) and out[401].text is None
+    assert out[203].text == text(3) and out[300].text == text(999) and out[401].text is None
     kept = {r.doc_id: r.quality.kept for r in lines.judge_quality(df).collect()}
     assert kept[3] and kept[103] and kept[203] and kept[300] and not kept[400] and not kept[401]
 
 
+def test_small_hosts_lose_their_boilerplate_too(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    menu = "home news contact " * 30
+    rows = [(i, f"{menu}\n{text(i)}", "three pages") for i in range(3)]
+    rows += [(10 + i, f"{menu}\n{text(i)}" if i < 4 else text(i), "fifty pages") for i in range(50)]
+    rows += [(100 + i, f"{menu}\n{text(i)}", "two pages") for i in range(2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = {r.doc_id: r.lines_dropped for r in lines.drop_boilerplate(df).collect()}
+    assert {i for i, n in out.items() if n} == {0, 1, 2, 10, 11, 12, 13}
+    # Distinct words only, so that no other rule rejects these pages.
+    mostly = " ".join(f"menu{j}" for j in range(60))
+    pages = spark.createDataFrame([(i, f"{mostly}\n{text(i)}", "a") for i in range(3)], "doc_id long, text string, source string")
+    assert not any(r.quality.kept for r in lines.judge_quality(pages).collect())
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert lines.drop_boilerplate(df).count() == 0 and lines.judge_quality(df).count() == 0
