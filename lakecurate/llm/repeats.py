@@ -35,6 +35,7 @@ from lakecurate.llm.scan import (
 LENGTH = 200
 #: Low bits that give an anchor's place in its buffer; the others compare grams.
 PLACE = np.uint64((1 << 28) - 1)
+SIGN = np.uint64(1 << 63)
 #: Bits of the maps of blocks to compare again (16 MB) and of texts with repeats (8 MB).
 BLOCK_BITS, TEXT_BITS = 27, 26
 #: Splitters come from about this many texts.
@@ -104,6 +105,11 @@ class Ranges:
         return low + np.where(ways > 1, share.astype(np.int64), 0)
 
 
+def _signed(gram: np.ndarray) -> np.ndarray:
+    """Grams as signed numbers in the same order, so that a sorted range has its splitters' grams at its ends."""
+    return (gram ^ SIGN).view(np.int64)
+
+
 def _ordered(df: DataFrame, n: int) -> DataFrame:
     return df.repartitionById(n, F.col("range").cast("int")).drop("range").sortWithinPartitions("gram", "whole")
 
@@ -163,7 +169,7 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
                 fresh = _two_copies(keys, seen)
                 found = Blocks([run[i] for i in fresh], length)
                 own = keys[fresh][found.text] if fresh else keys[:0]
-                columns = [by_block.value.of(found.gram, found.whole), found.gram.view(np.int64), found.whole.view(np.int64)]
+                columns = [by_block.value.of(found.gram, found.whole), _signed(found.gram), found.whole.view(np.int64)]
                 columns += [own, found.first - found.offset, found.last - found.offset]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns], names=["range", "gram", "whole", "key", "first", "last"]
@@ -195,7 +201,7 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     requests = again.select(F.explode(F.array("request", F.shiftrightunsigned("request", 32))).alias("bit"))
     wanted = spark.sparkContext.broadcast(membership_bits(requests, "bit", BLOCK_BITS))
     share = min(1.0, 100_000 / max(1, again.count()))
-    sampled = again.select("gram").sample(share, seed=7).toArrow()["gram"].to_numpy().view(np.uint64)
+    sampled = again.select("gram").sample(share, seed=7).toArrow()["gram"].to_numpy().view(np.uint64) ^ SIGN
     by_string = spark.sparkContext.broadcast(Ranges(sampled, ranges))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +219,7 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
                 block = np.repeat(picked, sizes)
                 at = found.first[block] + np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 gram, whole = found.gram[block], slice_hashes(found.prefix, at, at + length)
-                columns = [by_string.value.of(gram, whole), gram.view(np.int64), whole.view(np.int64)]
+                columns = [by_string.value.of(gram, whole), _signed(gram), whole.view(np.int64)]
                 columns += [own[block], at - found.offset[block]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns], names=["range", "gram", "whole", "key", "first"]

@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from lakecurate.llm import repeats
 from lakecurate.llm.repeats import remove_repeats
 
 
@@ -45,5 +47,24 @@ def test_equals_direct_search(spark, seed):
     assert sorted(got, key=repr) == direct(docs, 200)
 
 
+def test_splitters_on_both_sides_of_the_sign_bit(spark, monkeypatch):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choices("abcde ", k=n))
+    # An anchor is the least of many hashes, so only periodic text has large ones.
+    shared = [(a + b) * 100 for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst" if a <= b]
+    docs = list(enumerate(text(150) + s + text(150) for s in shared * 2))
+    blocks = repeats.Blocks([t.encode() for _, t in docs], 200)
+    wholes = {}
+    for gram, whole in zip(blocks.gram.tolist(), blocks.whole.tolist()):
+        wholes.setdefault(gram, []).append(whole >> 63)
+    # Two blocks share such a gram and part of their bytes, and fall on either side of a splitter on it.
+    torn = sorted(gram for gram, sides in wholes.items() if sorted(sides) == [0, 1])
+    assert torn[0] < 1 << 63 < torn[-1]
+    splitters = np.array([torn[0], torn[-1]], dtype=np.uint64)
+    monkeypatch.setattr(repeats.Ranges, "__init__", lambda self, sampled, n: setattr(self, "splitters", splitters))
+    got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted([(r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in got], key=repr) == direct(docs, 200)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
