@@ -9,10 +9,7 @@ row decode side by side through one lookup table, and any block on its own.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,109 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.llm.bpe import tokenizer_file
+from lakecurate.llm.pieces import binary_array, piece_encoder
 from lakecurate.llm.scan import buffers
 from lakecurate.session import run_folder
 
 #: Ids between two bit offsets, ids that a row of the files gathers at least, longest code.
 BLOCK_IDS, ROW_IDS, CODE_BITS = 512, 1 << 19, 16
-#: Word pieces whose ids a worker remembers.
-REMEMBERED = 1_500_000
-
-#: New pieces encoded in one call.
-RUN = 200
-
-_WS = "\t-\r \x85\xa0  -     　"
-_SPACES = {chr(c) for c in range(0x3001) if re.match(f"[{_WS}]", chr(c))}
-#: White space with the word after it. A byte-level vocabulary never joins across their seams.
-PIECES = re.compile(f"[{_WS}]*[^{_WS}]+|[{_WS}]+")
-
-
-_RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
-
-
-def _evenly_spaced(text: str) -> bool:
-    """Whether all words are apart by one blank or line end each, so that splitting at blanks is enough."""
-    if len(text.split()) != text.count(" ") + text.count("\n") + 1:
-        return False
-    return not any(c in text for c in _RARE_SPACES)
-
-
-class PieceEncoder:
-    """Encodes with the ``tokenizers`` library, each distinct word piece once."""
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._library = Tokenizer.from_str(tokenizer_json)
-        self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
-        tokens = {i: t for t, i in self._library.get_vocab(with_added_tokens=True).items()}
-        #: Byte-level vocabularies write one character per byte.
-        self._bytes = np.array([len(tokens.get(i, "")) for i in range(max(tokens) + 1)])
-        self._line_end = self._pack(self._library.encode("\n", add_special_tokens=False).ids)
-        #: Ids of words after a blank, of words after a line end or none, and of other pieces.
-        self._spaced: dict[str, bytes] = {}
-        self._bare: dict[str, bytes] = {}
-        self._other: dict[str, bytes] = {}
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.dtype).tobytes()
-
-    def _encode_joined(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces that never join across their seams, encoded in runs."""
-        runs, out = [pieces[i : i + RUN] for i in range(0, len(pieces), RUN)], []
-        width = self.dtype.itemsize
-        for run, e in zip(runs, self._library.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)):
-            ids = np.array(e.ids, dtype=self.dtype)
-            ends = np.cumsum([len(p.encode()) for p in run])
-            cuts = ((np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1) * width).tolist()
-            data = ids.tobytes()
-            out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of every text, in ``dtype``."""
-        if len(self._spaced) + len(self._bare) + len(self._other) > REMEMBERED:
-            self._spaced.clear()
-            self._bare.clear()
-            self._other.clear()
-        even = list(map(_evenly_spaced, texts))
-        out = iter(self._encode_even([t for t, e in zip(texts, even) if e]))
-        rest = iter(self._encode_uneven([t for t, e in zip(texts, even) if not e]))
-        return [next(out if e else rest) for e in even]
-
-    def _encode_even(self, texts: list[str]) -> list[bytes]:
-        spaced, bare = self._spaced, self._bare
-        # A line end put before the first word, and taken off again, marks that no blank precedes it.
-        split = [("\n" + t).split(" ") for t in texts]
-        found = [list(map(spaced.get, words)) for words in split]
-        lacking = {w for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}
-        lines = {w: w.split("\n") for w in lacking if "\n" in w}
-        new = [w for w in lacking.difference(lines).union(x[0] for x in lines.values()) if w and w not in spaced]
-        spaced.update(zip(new, self._encode_joined([" " + w for w in new])))
-        new = [w for w in {w for x in lines.values() for w in x[1:]} if w not in bare]
-        cut = -len(self._line_end)
-        bare.update(zip(new, [i[:cut] for i in self._encode_joined([w + "\n" for w in new])]))
-        whole = {w: self._line_end.join([spaced[x[0]] if x[0] else b"", *map(bare.__getitem__, x[1:])]) for w, x in lines.items()}
-        out = []
-        for words, ids in zip(split, found):
-            ids = [spaced.get(w) or whole[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids
-            out.append(b"".join(ids)[-cut:])
-        return out
-
-    def _encode_uneven(self, texts: list[str]) -> list[bytes]:
-        memo, found = self._other, [PIECES.findall(t) for t in texts]
-        missing = list(set().union(*found) - memo.keys())
-        alone = [p for p in missing if p[0] not in _SPACES or p[-1] in _SPACES]
-        memo.update((p, self._pack(e.ids)) for p, e in zip(alone, self._library.encode_batch_fast(alone, add_special_tokens=False)))
-        joined = [p for p in missing if p not in memo]
-        memo.update(zip(joined, self._encode_joined(joined)))
-        return [b"".join(map(memo.__getitem__, pieces)) for pieces in found]
-
-
-@lru_cache(maxsize=2)
-def piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_json)
+#: Bytes of text encoded at once.
+TEXT_BYTES = 4 << 20
 
 
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
@@ -206,16 +108,13 @@ def write_token_files(
     kind = docs.schema[id_column].dataType.simpleString()
     shipped = spark.sparkContext.broadcast(tokenizer_json)  # a vocabulary file, a few MB
     dtype = piece_encoder(tokenizer_json).dtype
-    end = np.array([end_id], dtype=dtype).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_encoder(shipped.value)
         for batch in batches:
-            for row, texts in buffers(batch.column(1)):
-                ids = [i + end for i in pieces.encode([t.decode("utf-8", "replace") for t in texts])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), pa.array(ids, pa.binary())], names=["id", "ids"]
-                )
+            for row, texts in buffers(batch.column(1), TEXT_BYTES):
+                ids = binary_array(*pieces.encode(texts, end_id))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), ids], names=["id", "ids"])
 
     staged = run_folder(spark, "token-ids")
     encoded = docs.select(F.col(id_column).alias("id"), text_column).mapInArrow(encode, f"id {kind}, ids binary")
