@@ -57,6 +57,11 @@ def normalize_id(c: Column | str, missing: str = "UNKNOWN") -> Column:
     return F.coalesce(as_text, F.lit(missing))
 
 
+def hash_bucket(c: Column | str, buckets: int) -> Column:
+    """A number from 0 to ``buckets`` - 1 that equal values share."""
+    return F.pmod(F.xxhash64(_col(c)), F.lit(buckets)).cast("int")
+
+
 def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
     """``round(quantity * unit_price, 2)``; negative for returns."""
     return round_half_up(_col(quantity) * _col(unit_price), 2)

@@ -9,7 +9,6 @@ unparseable bodies are quarantined with their request ids.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate import schemas
+from lakecurate.functions.columns import hash_bucket
 from lakecurate.plans.customers import (
     CURATED_COLUMNS,
     curate_customers,
@@ -26,10 +26,18 @@ from lakecurate.plans.customers import (
     flatten_transactions,
     read_customers,
     read_engagement,
-    region_last,
 )
 from lakecurate.session import observed, run_folder, run_timestamp, warehouse_location
-from lakecurate.sinks.files import ensure_database, insert_by_name, parquet_stage, publish_declared
+from lakecurate.sinks.files import ensure_database, parquet_stage, publish_declared, publish_partitioned
+from lakecurate.sinks.partitions import (
+    finish_replacement,
+    fresh_folder,
+    in_partitions,
+    partition_columns,
+    replace_partitions,
+    set_properties,
+    table_properties,
+)
 from lakecurate.sources.files import quote, read_table
 from lakecurate.sources.http import fetch_urls
 
@@ -187,33 +195,45 @@ def upsert_profiles(base: DataFrame, updates: DataFrame) -> DataFrame:
 PROFILE_COLUMNS = ["customer_id", "source", "request_id", "doc_index"] + [c for c in DOC_FIELDS if c != "customer_id"]
 
 
+#: Hash buckets of the stored profiles, and of each region of a customer-360 table that is refreshed.
+PROFILE_BUCKETS, REGION_BUCKETS = 32, 8
+
+
+def create_profile_table(
+    spark: SparkSession, table: str, base_docs: DataFrame, location: str, buckets: int = PROFILE_BUCKETS
+) -> None:
+    """Create (or reset) the stored profile table from base documents, in hash buckets of the customer id."""
+    none = base_docs.limit(0).selectExpr(
+        "cast(null as timestamp) as fetched_at", "0L as request_id", "0 as doc_index", *DOC_FIELDS
+    )
+    rows = upsert_profiles(base_docs, none).withColumn("bucket", hash_bucket("customer_id", buckets))
+    publish_partitioned(rows, table, "bucket", location=location)
+    set_properties(spark, table, {"lakecurate.buckets": str(buckets)})
+
+
 def merge_profiles_into_table(spark: SparkSession, table: str, updates: DataFrame, staging: str) -> DataFrame:
     """Merge updates into the stored profile table (update or insert by customer id).
 
-    The merged rows are staged first, so the table is never read and
-    overwritten by the same job; the overwrite then swaps in the new rows.
+    Only buckets of customers with a version newer than the stored one are
+    read whole and written anew, beside the old ones, which stay in place until
+    the new ones are complete. Returns the updates that were applied.
     """
-    merged = parquet_stage(upsert_profiles(spark.table(quote(table)), updates), f"{staging}/merged_profiles")
-    return insert_by_name(merged, table)
-
+    finish_replacement(spark, table)
+    buckets = int(table_properties(spark, table)["lakecurate.buckets"])
+    stored = spark.table(quote(table))
+    latest = parquet_stage(latest_documents(updates).withColumn("bucket", hash_bucket("customer_id", buckets)), f"{staging}/latest")
+    versions = in_partitions(stored, latest.select("bucket").distinct()).select("customer_id", F.struct(*VERSION).alias("stored"))
+    newer = F.col("stored.request_id").isNull() | (F.struct(*VERSION) > F.col("stored"))
+    applied = parquet_stage(latest.join(versions, "customer_id", "left").where(newer).drop("stored"), f"{staging}/applied")
+    touched = applied.select("bucket").distinct()
+    if not touched.isEmpty():
+        merged = upsert_profiles(in_partitions(stored, touched).drop("bucket"), applied.drop("bucket"))
+        replace_partitions(merged.withColumn("bucket", hash_bucket("customer_id", buckets)), table, touched)
+    return applied.drop("bucket")
 
-def create_profile_table(spark: SparkSession, table: str, base_docs: DataFrame, location: str) -> None:
-    """Create (or reset) the stored profile table from base documents."""
-    if "." in table:
-        ensure_database(spark, table.split(".")[0])
-    rows = upsert_profiles(base_docs, base_docs.limit(0).select(
-        F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.lit(None).cast("bigint").alias("request_id"),
-        F.lit(None).cast("int").alias("doc_index"),
-        *DOC_FIELDS,
-    ))
-    rows.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
 
-
-def table_location(spark: SparkSession, table: str) -> str:
-    """The storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE FORMATTED {quote(table)}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
+#: Table property with the folder of the document versions that a customer-360 table holds.
+APPLIED = "lakecurate.applied_versions"
 
 
 def refresh_customer_360(
@@ -226,66 +246,53 @@ def refresh_customer_360(
 ) -> DataFrame:
     """Rewrite the published customer-360 table for customers with updates.
 
-    Customers count as updated if their rows change in anything but the load
-    time, so a second run with the same profiles changes nothing. Only region
-    partitions that hold an updated customer's old or new rows are replaced;
-    inside them the rows of other customers are copied unchanged, load time
-    included, and the updated customers' old rows are dropped wherever they
-    were. New contents go to fresh folders that the partitions are then pointed
-    at, so a stop leaves the old or the new rows. An emptied partition, that of
-    NULL included, is dropped from the table.
+    A customer counts as updated if the profile is newer than the version that
+    the table holds, which is remembered beside it; so a second run with the
+    same profiles changes nothing. Only partitions that hold an updated
+    customer's old or new rows are replaced: inside them the rows of other
+    customers are copied unchanged, load time included. A table that is also
+    partitioned on ``bucket`` has few other rows to copy.
+
+    A stop leaves the old rows or, once all new ones are written, a replacement
+    that the next run completes first.
     """
     run_ts = run_ts or run_timestamp()
-    updated = profiles.where(F.col("source") == "api").select(*DOC_FIELDS)
-    api_ids = updated.select("customer_id").distinct()
-    rollup = engagement_rollup(engagement.join(api_ids, "customer_id", "left_semi"))
-    fresh = region_last(curate_customers(flatten_transactions(updated), rollup, run_ts))
+    finish_replacement(spark, table)
+    properties = table_properties(spark, table)
     current = spark.table(quote(table))
+    updated = profiles.where(F.col("source") == "api").select(*VERSION, *DOC_FIELDS)
+    known = None
+    if APPLIED in properties:
+        known = spark.read.parquet(properties[APPLIED])
+        before = known.select("customer_id", F.struct(*VERSION).alias("before"))
+        updated = updated.join(before, "customer_id", "left").where("before is null or struct(fetched_at, request_id, doc_index) > before")
+    updated = parquet_stage(updated.select(*VERSION, *DOC_FIELDS), f"{staging}/updated")
+    ids = updated.select("customer_id").distinct()
+    if ids.isEmpty():
+        return current
+    rollup = engagement_rollup(engagement.join(ids, "customer_id", "left_semi"))
+    fresh = curate_customers(flatten_transactions(updated.select(*DOC_FIELDS)), rollup, run_ts)
     # An empty partition value is stored as NULL.
     fresh = fresh.withColumn("region", F.nullif("region", F.lit("")))
+    columns = partition_columns(spark, table)
+    old = current
+    if "bucket" in columns:
+        buckets = int(properties["lakecurate.buckets"])
+        fresh = fresh.withColumn("bucket", hash_bucket("customer_id", buckets))
+        old = in_partitions(current, ids.select(hash_bucket("customer_id", buckets).alias("bucket")).distinct())
     fresh = parquet_stage(fresh.select(*current.columns), f"{staging}/fresh_rows")
-    updated_ids = parquet_stage(
-        _changed_customers(current.join(api_ids, "customer_id", "left_semi"), fresh), f"{staging}/updated_customers"
-    )
-    fresh = fresh.join(updated_ids, "customer_id", "left_semi")
-    old_of_updated = current.join(updated_ids, "customer_id", "left_semi")
-    regions = old_of_updated.select("region").unionByName(fresh.select("region")).distinct()
-    # A NULL region is a partition too, so match regions NULL-safely.
-    kept = (
-        current.join(updated_ids, "customer_id", "left_anti")
-        .alias("c")
-        .join(regions.alias("r"), F.col("c.region").eqNullSafe(F.col("r.region")), "left_semi")
-    )
-    # Partition values are a small bounded set (one per region).
-    touched = {r["region"] for r in parquet_stage(regions, f"{staging}/regions").collect()}
-    if not touched:
-        return current
-    target = f"{table_location(spark, table)}-{uuid.uuid4().hex}"
-    rows = kept.unionByName(fresh).select(*current.columns)
-    rows.hint("rebalance", "region").write.partitionBy("region").parquet(target)
-    written = {r["region"] for r in spark.read.schema(rows.schema).parquet(target).select("region").distinct().collect()}
-    partition_folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    for region in sorted(touched, key=str):
-        value = "null" if region is None else "'" + region.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        partition = f"PARTITION (region = {value})"
-        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS {partition}")
-        if region in written:
-            spark.sql(f"ALTER TABLE {quote(table)} ADD {partition} LOCATION '{target}/{partition_folder("region", region)}'")
-    spark.sql(f"REFRESH TABLE {quote(table)}")
+    touched = old.join(ids, "customer_id", "left_semi").select(*columns).union(fresh.select(*columns)).distinct()
+    touched = parquet_stage(touched, f"{staging}/touched")
+    kept = in_partitions(current, touched).join(ids, "customer_id", "left_anti")
+    folder = fresh_folder(spark, table)
+    versions = updated.select("customer_id", *VERSION)
+    if known is not None:
+        versions = versions.union(known.join(ids, "customer_id", "left_anti").select(*versions.columns))
+    versions.write.parquet(f"{folder}/versions")
+    replace_partitions(kept.unionByName(fresh), table, touched, folder, {APPLIED: f"{folder}/versions"})
     return spark.table(quote(table))
 
 
-def _changed_customers(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Customers whose rows differ in anything but the load time."""
-
-    def digest(df: DataFrame, name: str) -> DataFrame:
-        row = F.xxhash64(*[c for c in df.columns if c != "load_timestamp"]).cast("decimal(38,0)")
-        return df.groupBy("customer_id").agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(name))
-
-    both = digest(old, "old").join(digest(new, "new"), "customer_id", "full")
-    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("customer_id")
-
-
 CUSTOMER_360_REFRESH_TABLE = "customer360.curated_customers_refreshed"
 PROFILE_TABLE = "customer360.customer_profiles"
 DECLARED_TABLE = "customer360.curated_declared"
@@ -341,12 +348,11 @@ def run_customer_360_refresh(spark: SparkSession, folder: str, table: str = CUST
     customers = read_customers(spark, folder)
     engagement = read_engagement(spark, folder)
     customer_360(spark, customers, engagement, table=table, staging=f"{staging}/initial",
-                 database_location=warehouse_location(spark, db))
+                 database_location=warehouse_location(spark, db), buckets=REGION_BUCKETS)
     profiles = parquet_stage(
         upsert_profiles(customers, _parsed_updates(spark, folder)), f"{staging}/profiles"
     )
-    refresh_customer_360(spark, table, profiles, engagement, staging)
-    return spark.table(quote(table))
+    return refresh_customer_360(spark, table, profiles, engagement, staging).drop("bucket")
 
 
 def run_publish_declared_curated(spark: SparkSession, folder: str, table: str = DECLARED_TABLE) -> DataFrame:

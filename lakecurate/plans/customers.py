@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import schemas
-from lakecurate.functions.columns import engagement_score, load_stamp, threshold_flag
+from lakecurate.functions.columns import engagement_score, hash_bucket, load_stamp, threshold_flag
 from lakecurate.operators.cleanse import dedup_by_key, fill_defaults, require_not_null
 from lakecurate.operators.nested import project_paths, unnest_outer
 from lakecurate.operators.relational import enrich_left, filter_serving
 from lakecurate.session import observed, run_concurrently, run_folder, run_timestamp, warehouse_location
 from lakecurate.sinks.files import ensure_database, parquet_stage, publish_partitioned
+from lakecurate.sinks.partitions import set_properties
 from lakecurate.sources.files import CORRUPT_COLUMN, json_scan, quote, read_table
 
 HIGH_VALUE_THRESHOLD = 5000.0
@@ -269,6 +270,7 @@ def customer_360(
     run_ts: datetime | None = None,
     threshold: float = HIGH_VALUE_THRESHOLD,
     database_location: str | None = None,
+    buckets: int | None = None,
 ) -> Customer360Run:
     """Run the job: stage both intermediates and the curated rows, then publish.
 
@@ -278,7 +280,8 @@ def customer_360(
     ``load_timestamp``. Malformed records (lines a JSON scan could not parse,
     or records that are entirely NULL) are counted while staging, without an
     extra pass, and left out. The table is replaced, so reruns leave the same
-    rows.
+    rows. With ``buckets`` each region is also cut by a hash of the customer id
+    (column ``bucket``), so that a later refresh rewrites less.
     """
     run_ts = run_ts or run_timestamp()
     obs_c = Observation("customers")
@@ -292,7 +295,12 @@ def customer_360(
     curated = parquet_stage(curate_customers(flat, rollup, run_ts, threshold), f"{staging}/curated")
     if "." in table:
         ensure_database(spark, table.split(".")[0], database_location)
-    publish_partitioned(region_last(curated), table, "region")
+    if buckets:
+        bucketed = curated.withColumn("bucket", hash_bucket("customer_id", buckets))
+        publish_partitioned(region_last(bucketed), table, ["bucket", "region"])
+        set_properties(spark, table, {"lakecurate.buckets": str(buckets)})
+    else:
+        publish_partitioned(region_last(curated), table, "region")
     counts = {
         "customer_records": observed(obs_c).get("records", 0),
         "customer_records_malformed": observed(obs_c).get("malformed", 0),

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecurate.sinks.partitions import finish_replacement, replace_partitions
 from lakecurate.sources.files import quote
 
 
@@ -56,11 +57,11 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def publish_partitioned(
     df: DataFrame,
     table: str,
-    partition_col: str,
+    partition_col: str | Sequence[str],
     location: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Replace ``table`` with ``df`` as Parquet partitioned on one column.
+    """Replace ``table`` with ``df`` as Parquet partitioned on one or more columns.
 
     Rows are rebalanced on the partition column before the write, so each
     value gets few files while adaptive execution still splits a value that
@@ -76,6 +77,7 @@ def publish_partitioned(
     new ones are complete.
     """
     spark = df.sparkSession
+    columns = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     if "." in table:
         ensure_database(spark, table.split(".")[0])
     if not location:
@@ -83,10 +85,10 @@ def publish_partitioned(
         root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         location = f"{root}/{name}-{uuid.uuid4().hex}"
     (
-        df.hint("rebalance", partition_col)
+        df.hint("rebalance", *columns)
         .write.format(file_format)
         .mode("overwrite")
-        .partitionBy(partition_col)
+        .partitionBy(*columns)
         .option("path", location)
         .saveAsTable(table)
     )
@@ -111,6 +113,15 @@ def declare_table(
     )
 
 
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """The columns of a declared table, matched by name and cast to its types."""
+    target = df.sparkSession.table(quote(table)).schema
+    missing = [f.name for f in target.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for {table}: {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+
+
 def insert_by_name(
     df: DataFrame,
     table: str,
@@ -122,16 +133,11 @@ def insert_by_name(
     ``insertInto`` matches by position, so the frame is first reordered and
     cast to the table's declared columns.
     """
-    spark = df.sparkSession
-    target = spark.table(quote(table)).schema
-    missing = [f.name for f in target.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"columns missing for {table}: {missing}")
-    conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    conformed = conform(df, table)
     if partition_cols:
         conformed = conformed.hint("rebalance", *partition_cols)
     conformed.write.insertInto(quote(table), overwrite=overwrite)
-    return spark.table(quote(table))
+    return df.sparkSession.table(quote(table))
 
 
 def publish_declared(
@@ -141,6 +147,17 @@ def publish_declared(
     partition_col: str,
     location: str | None = None,
 ) -> DataFrame:
-    """Declare the table if absent, then overwrite it with ``df`` matched by name."""
-    declare_table(df.sparkSession, table, columns, partition_col, location)
-    return insert_by_name(df, table, partition_cols=[partition_col])
+    """Declare the table if absent, then replace its rows by ``df``, matched by name.
+
+    The table shows its old rows until the new ones are complete. Without a
+    ``location`` a new table gets a fresh folder in its database.
+    """
+    spark = df.sparkSession
+    if "." in table:
+        ensure_database(spark, table.split(".")[0])
+    database, _, name = table.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    declare_table(spark, table, columns, partition_col, location or f"{root}/{name}-{uuid.uuid4().hex}")
+    finish_replacement(spark, table)
+    replace_partitions(conform(df, table), table)
+    return spark.table(quote(table))
