@@ -1,4 +1,4 @@
-"""From API addresses to the published customer-360 table in one job.
+"""From API addresses, or landed documents, to the published customer-360 table in one job.
 
 All pages are fetched on executors and landed unchanged before anything parses
 them. If a page could not be fetched, the job stops there: a table built from
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.plans.api import DOC_FIELDS, land_responses, parse_bodies
-from lakecurate.plans.customers import Customer360Run, customer_360, read_engagement_json
+from lakecurate.plans.customers import Customer360Run, customer_360, read_customers_json, read_engagement_json
 from lakecurate.session import run_folder
 from lakecurate.sinks.files import parquet_stage
 from lakecurate.sources.http import fetch_urls
@@ -66,7 +66,9 @@ def fetch_customer_360(
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> Customer360Run:
     """Command-line entry of the job; without a session, one with a Hive catalog is used."""
     parser = argparse.ArgumentParser(description="Fetch customer pages and publish the customer-360 table.")
-    parser.add_argument("--addresses", required=True, help="text file or folder with one page address a line")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--addresses", help="text file or folder with one page address a line")
+    source.add_argument("--customers", help="file or folder of customer documents as line-delimited JSON")
     parser.add_argument("--engagement", required=True, help="folder of engagement records as line-delimited JSON")
     parser.add_argument("--staging", help="folder for landed and staged data (default: a new one for this run)")
     parser.add_argument("--database", default="customer360")
@@ -74,15 +76,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("--table", default="curated_customers")
     args = parser.parse_args(arguments)
     spark = spark or SparkSession.builder.appName("customer-360").enableHiveSupport().getOrCreate()
+    engagement = read_engagement_json(spark, args.engagement)
+    table = f"{args.database}.{args.table}"
+    staging = args.staging or run_folder(spark, "fetch_customer_360")
+    if args.customers:
+        customers = read_customers_json(spark, args.customers)
+        return customer_360(spark, customers, engagement, table, staging, database_location=args.database_location)
     addresses = spark.read.text(args.addresses).select(F.trim("value").alias("url")).where("url <> ''")
-    return fetch_customer_360(
-        spark,
-        addresses,
-        read_engagement_json(spark, args.engagement),
-        f"{args.database}.{args.table}",
-        args.staging or run_folder(spark, "fetch_customer_360"),
-        database_location=args.database_location,
-    )
+    return fetch_customer_360(spark, addresses, engagement, table, staging, database_location=args.database_location)
 
 
 if __name__ == "__main__":

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lakecurate import schemas
 from lakecurate.functions.columns import (
-
     cents,
     from_cents,
     line_total,
@@ -24,11 +23,11 @@ from lakecurate.functions.columns import (
     parse_timestamp,
     starts_with_c,
 )
-from lakecurate.operators.cleanse import rename_columns
 from lakecurate.operators.relational import top_k
 from lakecurate.session import observed, run_concurrently, run_folder, warehouse_location
 from lakecurate.sinks.files import csv_export, ensure_database, parquet_stage, publish_partitioned
-from lakecurate.sources.files import csv_scan, quote, read_table
+from lakecurate.sources.csv import csv_scan_split
+from lakecurate.sources.files import quote, read_table
 
 UNKNOWN_CUSTOMER = "UNKNOWN"
 
@@ -64,15 +63,11 @@ def read_retail_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw invoice lines from the CSV export with its eight headers.
+    """Raw invoice lines from the CSV export with its eight headers, in their order.
 
-    The headers are mapped to the raw column names and the values read with
-    the declared types.
+    The values are read with the declared types, a large file by many tasks.
     """
-    header_schema = ", ".join(
-        f"`{h}` {f.dataType.simpleString()}" for h, f in zip(schemas.RETAIL_HEADERS, schemas.RETAIL_LINE.fields)
-    )
-    return rename_columns(csv_scan(spark, path, header_schema), schemas.RETAIL_HEADERS)
+    return csv_scan_split(spark, path, schemas.RETAIL_LINE)
 
 
 def is_valid_line() -> Column:
@@ -85,9 +80,9 @@ def is_valid_line() -> Column:
     )
 
 
-def clean_distinct_lines(distinct_raw: DataFrame) -> DataFrame:
-    """Clean lines from raw lines that are already distinct."""
-    return distinct_raw.where(is_valid_line()).select(
+def clean_columns() -> list[Column]:
+    """The columns of a clean line, from those of a raw one."""
+    return [
         F.col("invoice").alias("invoice_id"),
         F.col("stock_code").alias("product_id"),
         F.col("description").alias("product_name"),
@@ -97,7 +92,12 @@ def clean_distinct_lines(distinct_raw: DataFrame) -> DataFrame:
         normalize_id("customer_id", UNKNOWN_CUSTOMER).alias("customer_id"),
         F.col("country"),
         line_total("quantity", "price").alias("total_amount"),
-    )
+    ]
+
+
+def clean_distinct_lines(distinct_raw: DataFrame) -> DataFrame:
+    """Clean lines from raw lines that are already distinct."""
+    return distinct_raw.where(is_valid_line()).select(*clean_columns())
 
 
 def clean_retail(raw: DataFrame) -> DataFrame:
@@ -109,13 +109,15 @@ def clean_retail(raw: DataFrame) -> DataFrame:
     return clean_distinct_lines(raw.select(*schemas.RETAIL_COLUMNS).distinct())
 
 
+def rejection() -> Column:
+    """The first rule that a raw line fails; NULL for a valid one."""
+    return F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in quarantine_rules()])
+
+
 def quarantine_distinct_lines(distinct_raw: DataFrame) -> DataFrame:
     """Distinct raw lines cleaning rejects, with the first rule each fails."""
-    reason = None
-    for name, cond in quarantine_rules():
-        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     return distinct_raw.where(~F.coalesce(is_valid_line(), F.lit(False))).select(
-        *schemas.RETAIL_COLUMNS, reason.alias("reason")
+        *schemas.RETAIL_COLUMNS, rejection().alias("reason")
     )
 
 
@@ -222,38 +224,34 @@ def retail_job(
 ) -> RetailRun:
     """Run the retail job.
 
-    Whether a line is valid depends only on the line, so valid and rejected
-    lines deduplicate independently: the clean lines are computed with the
-    validity filter pushed into the scan, below the deduplication, and staged
-    once; the quarantine deduplicates only the rejected lines. Distinct lines
-    are the clean plus the quarantined ones. The raw count of a Parquet
-    source comes from file footers. The quarantine, the CSV export and the
-    published table are then written from staged files by concurrent jobs,
-    and every count is taken while its rows are written.
+    The raw lines are read and deduplicated once. One write then stages the
+    clean lines and, in a partition of their own, the rejected ones. The
+    quarantine, the CSV export and the published table are written from there
+    by concurrent jobs, and every count is taken while rows are written.
     """
     export = export or f"{staging}/export_csv"
-    obs_clean = Observation("clean")
-    obs_quarantine = Observation("quarantine")
-    obs_published = Observation("published")
-    raw_rows = raw.count()
-    clean = parquet_stage(
-        clean_retail(raw).observe(obs_clean, F.count(F.lit(1)).alias("rows")), f"{staging}/clean_lines"
-    )
+    obs_raw, obs_distinct, obs_published = (Observation(n) for n in ("raw", "distinct", "published"))
+    rows = F.count(F.lit(1)).alias("rows")
+    distinct = raw.select(*schemas.RETAIL_COLUMNS).observe(obs_raw, rows).distinct()
+    valid = F.coalesce(is_valid_line(), F.lit(False))
+    rejected = F.when(~valid, F.struct(*schemas.RETAIL_COLUMNS, rejection().alias("reason")))
+    lines = distinct.select(*clean_columns(), rejected.alias("rejected"), valid.alias("valid"))
+    lines = lines.observe(obs_distinct, rows, F.count_if("valid").alias("valid"))
+    lines.write.mode("overwrite").partitionBy("valid").parquet(f"{staging}/lines")
+    staged = spark.read.schema(lines.schema).parquet(f"{staging}/lines")
+    clean = staged.where("valid").select(*CLEAN_COLUMNS)
     quarantine_path = f"{staging}/quarantine"
     if "." in table:
         ensure_database(spark, table.split(".")[0], database_location)
     run_concurrently(
-        lambda: retail_quarantine(raw).observe(obs_quarantine, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite").parquet(quarantine_path),
+        lambda: staged.where("not valid").select("rejected.*").write.mode("overwrite").parquet(quarantine_path),
         lambda: csv_export(clean, export),
-        lambda: publish_partitioned(
-            country_last(clean).observe(obs_published, F.count(F.lit(1)).alias("rows")), table, "country"
-        ),
+        lambda: publish_partitioned(country_last(clean).observe(obs_published, rows), table, "country"),
     )
     counts = {
-        "raw": raw_rows,
-        "distinct": observed(obs_clean).get("rows", 0) + observed(obs_quarantine).get("rows", 0),
-        "clean": observed(obs_clean).get("rows", 0),
+        "raw": observed(obs_raw).get("rows", 0),
+        "distinct": observed(obs_distinct).get("rows", 0),
+        "clean": observed(obs_distinct).get("valid", 0),
         "published": observed(obs_published).get("rows", 0),
     }
     return RetailRun(table=table, staging=staging, export=export, quarantine=quarantine_path, counts=counts)

@@ -7,15 +7,19 @@ requested sheet out in bounded batches as (workbook, sheet, row_num, cells),
 cells as text in column order with skipped cells NULL. Row 0 is the sheet's
 first row (its header). Number cells become their shortest decimal text, so
 dates stored as day serials stay serials for the consolidation step to convert.
-A workbook that cannot be read gives one row with its name alone.
+A workbook that cannot be read gives one row with its name alone: a first pass
+finds any damage, a second one gives the rows, and neither keeps them in memory.
 """
 
 from __future__ import annotations
 
 import io
+import os
 import sys
+import tempfile
 import zipfile
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -63,11 +67,34 @@ def _number_text(text: str) -> str:
     return short.removesuffix(".0")
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return [_text_of(si) for si in root.iter(f"{_MAIN}si")]
+def _elements(source, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements called ``tag``, each dropped from memory after use."""
+    above = []
+    for event, node in ElementTree.iterparse(source, ("start", "end")):
+        if event == "start":
+            above.append(node)
+            continue
+        above.pop()
+        if node.tag == tag:
+            yield node
+            above[-1].clear()
+
+
+class SharedStrings:
+    """The text table of a workbook, kept in a nameless temporary file: it may be as long as the sheets."""
+
+    def __init__(self, zf: zipfile.ZipFile):
+        self._file, self._ends = tempfile.TemporaryFile(), array("q", [0])
+        if "xl/sharedStrings.xml" in zf.namelist():
+            with zf.open("xl/sharedStrings.xml") as source:
+                for item in _elements(source, f"{_MAIN}si"):
+                    self._ends.append(self._ends[-1] + self._file.write(_text_of(item).encode()))
+            self._file.flush()
+
+    def get(self, i: int) -> str | None:
+        if not 0 <= i < len(self._ends) - 1:
+            return None
+        return os.pread(self._file.fileno(), self._ends[i + 1] - self._ends[i], self._ends[i]).decode()
 
 
 def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -84,7 +111,7 @@ def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def _cell_text(c, shared: list[str]) -> str | None:
+def _cell_text(c, shared: SharedStrings) -> str | None:
     kind = c.get("t")
     if kind == "inlineStr":
         node = c.find(f"{_MAIN}is")
@@ -93,34 +120,40 @@ def _cell_text(c, shared: list[str]) -> str | None:
     if v is None or v.text is None:
         return None
     if kind == "s":
-        idx = int(v.text)
-        return shared[idx] if 0 <= idx < len(shared) else None
+        return shared.get(int(v.text))
     if kind == "b":
         return "TRUE" if v.text.strip() == "1" else "FALSE"
     return _number_text(v.text) if kind in (None, "n") else v.text
 
 
+def _rows(zf: zipfile.ZipFile, path: str, shared: SharedStrings) -> Iterator[tuple[int, list]]:
+    """(row_num, cells) of one sheet."""
+    number = -1
+    with zf.open(path) as source:
+        for row in _elements(source, f"{_MAIN}row"):
+            cells: dict[int, str | None] = {}
+            for pos, c in enumerate(row.iter(f"{_MAIN}c")):
+                ref = c.get("r")
+                cells[_column_index(ref) if ref else pos] = _cell_text(c, shared)
+            width = max(cells) + 1 if cells else 0
+            number = int(row.get("r")) - 1 if row.get("r") else number + 1
+            yield number, [cells.get(i) for i in range(width)]
+
+
 def iter_sheet_rows(name: str, data: bytes, sheets: Sequence[str] | None = None) -> Iterator[tuple]:
-    """(workbook, sheet, row_num, cells) for every row of the chosen sheets."""
+    """(workbook, sheet, row_num, cells) for every row of the chosen sheets.
+
+    A damaged workbook raises one of ``UNREADABLE`` before it gives any row.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        shared = _shared_strings(zf)
-        for sheet, path in _sheet_targets(zf):
-            if sheets is not None and sheet not in sheets:
-                continue
-            with zf.open(path) as fh:
-                number = -1
-                for _, row in ElementTree.iterparse(fh):
-                    if row.tag != f"{_MAIN}row":
-                        continue
-                    cells: dict[int, str | None] = {}
-                    for pos, c in enumerate(row.iter(f"{_MAIN}c")):
-                        ref = c.get("r")
-                        col = _column_index(ref) if ref else pos
-                        cells[col] = _cell_text(c, shared)
-                    width = max(cells) + 1 if cells else 0
-                    number = int(row.get("r")) - 1 if row.get("r") else number + 1
-                    yield name, sheet, number, [cells.get(i) for i in range(width)]
-                    row.clear()
+        shared = SharedStrings(zf)
+        chosen = [(sheet, path) for sheet, path in _sheet_targets(zf) if sheets is None or sheet in sheets]
+        for _, path in chosen:
+            for _ in _rows(zf, path, shared):
+                pass
+        for sheet, path in chosen:
+            for row in _rows(zf, path, shared):
+                yield name, sheet, *row
 
 
 def _decoder(sheets: Sequence[str] | None):
@@ -139,16 +172,14 @@ def _decoder(sheets: Sequence[str] | None):
             paths = batch.column(0).to_pylist()
             contents = batch.column(1).to_pylist()
             for path, content in zip(paths, contents):
-                # All or nothing: a workbook that breaks off gives no rows.
                 try:
-                    rows = list(iter_sheet_rows(path, content, sheets))
+                    for rec in iter_sheet_rows(path, content, sheets):
+                        buf.append(rec)
+                        if len(buf) >= BATCH_ROWS:
+                            yield flush()
+                            buf = []
                 except UNREADABLE:
-                    rows = [(path, None, None, None)]
-                for rec in rows:
-                    buf.append(rec)
-                    if len(buf) >= BATCH_ROWS:
-                        yield flush()
-                        buf = []
+                    buf.append((path, None, None, None))
         if buf:
             yield flush()
 
