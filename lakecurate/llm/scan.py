@@ -9,6 +9,7 @@ slice follows from two prefix sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -138,6 +139,21 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Removes the shuffle files of each query inside as soon as it ends, not when the driver next frees memory.
+
+    For jobs of many steps that store what each step gives.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def membership_bits(df: DataFrame, column: str, bits: int) -> np.ndarray:
     """A bitmap of 2^``bits`` bits with the low bits of each value set.
 
