@@ -326,7 +326,8 @@ def run_api_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.parsed).select(*PARSED_COLUMNS)
 
 
-def _parsed_updates(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in the recorded responses of ``folder``, landed and parsed."""
     run = api_landing_ingest(read_api_responses(spark, folder), run_folder(spark, "api_landing"))
     return spark.read.parquet(run.parsed)
 
@@ -337,7 +338,7 @@ def run_customer_profile_upsert(spark: SparkSession, folder: str, table: str = P
     db = table.split(".")[0]
     ensure_database(spark, db, warehouse_location(spark, db))
     create_profile_table(spark, table, read_customers(spark, folder), f"{staging}/table")
-    merge_profiles_into_table(spark, table, _parsed_updates(spark, folder), staging)
+    merge_profiles_into_table(spark, table, parsed_updates(spark, folder), staging)
     return spark.table(quote(table)).select(*PROFILE_COLUMNS)
 
 
@@ -350,7 +351,7 @@ def run_customer_360_refresh(spark: SparkSession, folder: str, table: str = CUST
     customer_360(spark, customers, engagement, table=table, staging=f"{staging}/initial",
                  database_location=warehouse_location(spark, db), buckets=REGION_BUCKETS)
     profiles = parquet_stage(
-        upsert_profiles(customers, _parsed_updates(spark, folder)), f"{staging}/profiles"
+        upsert_profiles(customers, parsed_updates(spark, folder)), f"{staging}/profiles"
     )
     return refresh_customer_360(spark, table, profiles, engagement, staging).drop("bucket")
 

@@ -2,10 +2,9 @@
 
 import os
 
-from lakecurate.plans.api_fields import DOCUMENT_FIELDS_SQL, declared_paths, document_field_report, run_document_field_report
+from lakecurate.plans.api_fields import declared_paths, document_field_report
 from lakecurate.plans.resumable_fetch import fetch_resumably
 from lakecurate.schemas import CUSTOMER_DOCUMENT
-from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 
 def test_undeclared_fields_are_listed_with_their_types(spark):
@@ -20,10 +19,6 @@ def test_undeclared_fields_are_listed_with_their_types(spark):
     assert "transactions[].amount" in declared_paths(CUSTOMER_DOCUMENT)
 
 
-def test_field_report_matches_duckdb(spark, sf001):
-    assert_same_rows(spark_rows(run_document_field_report(spark, sf001)), duck_rows(duck(sf001), DOCUMENT_FIELDS_SQL))
-
-
 def test_pages_that_appear_later_are_fetched_by_a_later_run(spark, scratch_dir):
     def page(name, text=None):
         path = f"{scratch_dir}/{name}"

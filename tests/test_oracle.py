@@ -2,7 +2,20 @@
 
 import pytest
 
-from lakecurate.plans import api, baskets, customer_reports, customers, identity, people, retail, retail_reports, sheets
+from lakecurate.plans import (
+    api,
+    api_fields,
+    baskets,
+    customer_history,
+    customer_reports,
+    customers,
+    forecasts,
+    identity,
+    people,
+    retail,
+    retail_reports,
+    sheets,
+)
 from lakecurate.streaming import jobs as streaming_jobs
 from lakecurate.streaming import landing, monitors
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
@@ -74,6 +87,9 @@ CASES = {
     "streaming_country_revenue": (streaming_jobs.run_streaming_country_revenue, monitors.COUNTRY_HOUR_REVENUE_SQL),
     "retail_stream_ingest": (streaming_jobs.run_retail_stream_ingest, retail.CLEAN_LINES_SQL),
     "landing_stream_ingest": (streaming_jobs.run_landing_stream_ingest, landing.CURRENT_TRANSACTIONS_SQL),
+    "customer_history": (customer_history.run_customer_history, customer_history.CUSTOMER_HISTORY_SQL),
+    "customer_feature_snapshots": (forecasts.run_customer_feature_snapshots, forecasts.FEATURE_SNAPSHOTS_SQL),
+    "document_field_report": (api_fields.run_document_field_report, api_fields.DOCUMENT_FIELDS_SQL),
     "person_360": (people.run_person_360, people.PERSON_360_SQL),
     "last_touch_attribution": (people.run_last_touch_attribution, people.LAST_TOUCH_ATTRIBUTION_SQL),
     "api_fetch_summary": (api.run_api_fetch_summary, api.API_FETCH_SUMMARY_SQL),
