@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.scan import written
+from lakecurate.llm.scan import free_name, written
 
 #: A line is boilerplate from this share of a host's texts on; on fewer texts it may be chance.
 BOILERPLATE_RATIO, BOILERPLATE_TEXTS = 0.05, 3
@@ -68,10 +68,12 @@ def frequent_lines(
     return often.groupBy("c.host").agg(F.collect_list("key").alias("keys"))
 
 
-def _with_frequent(docs: DataFrame, host: Column, often: DataFrame) -> DataFrame:
-    often = often.select(F.col("host").alias("_host"), F.col("keys").alias("_keys"))
-    joined = docs.join(often, host.eqNullSafe(F.col("_host")), "left").drop("_host")
-    return joined.withColumn("_keys", F.coalesce("_keys", F.array().cast("array<bigint>")))
+def _with_frequent(docs: DataFrame, host: Column, often: DataFrame, keys: str) -> DataFrame:
+    """``docs`` with the frequent lines of each row's host in the new column ``keys``."""
+    other = free_name(docs, "host")
+    often = often.select(F.col("host").alias(other), F.col("keys").alias(keys))
+    joined = docs.join(often, host.eqNullSafe(F.col(other)), "left").drop(other)
+    return joined.withColumn(keys, F.coalesce(keys, F.array().cast("array<bigint>")))
 
 
 def drop_boilerplate(
@@ -84,23 +86,24 @@ def drop_boilerplate(
     """``docs`` without the lines that a host repeats on much of its pages.
 
     Returns every input row and column, with the remaining lines in the text
-    column and ``lines_dropped``, which replaces a column of that name. Lines
-    are compared without outer blanks and letter case; blank lines stay. Null
+    column and ``lines_dropped`` (``lines_dropped_`` beside a column of that
+    name). Lines are compared without outer blanks and letter case; blank lines stay. Null
     texts stay null; rows with a null host form a host; repeated rows stay
     repeated and count as one page. A host of fewer than ``least_texts`` pages
     loses nothing.
     """
     often = frequent_lines(docs, host_column, text_column, ratio, least_texts)
-    joined = _with_frequent(docs, F.col(f"`{host_column}`"), often)
+    keys = free_name(docs, "keys")
+    joined = _with_frequent(docs, F.col(f"`{host_column}`"), often, keys)
     text = F.col(f"`{text_column}`")
-    kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains(F.col("_keys"), line_key(x)), F.lit(False)))
-    cut = F.when(F.size("_keys") == 0, F.struct(text.alias("text"), F.lit(0).alias("dropped"))).otherwise(
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains(F.col(keys), line_key(x)), F.lit(False)))
+    cut = F.when(F.size(keys) == 0, F.struct(text.alias("text"), F.lit(0).alias("dropped"))).otherwise(
         let(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(F.split(text, "\n")) - F.size(k)).alias("dropped")))
     )
-    out = joined.withColumn("_cut", cut)
-    dropped = F.when(text.isNull(), 0).otherwise(F.col("_cut.dropped"))
-    columns = [F.col("_cut.text").alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "lines_dropped"]
-    return out.select(*columns, dropped.cast("long").alias("lines_dropped"))
+    result = free_name(joined, "cut")
+    dropped = F.when(text.isNull(), 0).otherwise(F.col(result)["dropped"])
+    columns = [F.col(result)["text"].alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns]
+    return joined.withColumn(result, cut).select(*columns, dropped.cast("long").alias(free_name(docs, "lines_dropped")))
 
 
 def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
@@ -142,8 +145,8 @@ def judge_quality(
     ``MAX_REPEATED_PERCENT`` of them stand in repeated windows, or if it is
     depleted: without the lines that its host repeats on ``share`` of its
     pages, less than ``least_kept`` of its characters remain. Returns every
-    input row and column, and ``quality``, a struct that replaces a column of
-    that name. Null texts have no words; rows with a null host form a host;
+    input row and column, and the struct ``quality`` (``quality_`` beside a
+    column of that name). Null texts have no words; rows with a null host form a host;
     repeated rows stay repeated and count as one page.
     """
     often = frequent_lines(docs, host_column, text_column, share, least_texts)
@@ -164,14 +167,15 @@ def judge_quality(
         # With these the text itself need not take part in the join below.
         F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), F.char_length(bare(x)).alias("chars"))).alias("lines"),
     )
-    joined = _with_frequent(docs.withColumn("_figures", figures), F.col(f"`{host_column}`"), often)
+    measured, keys = free_name(docs, "figures"), free_name(docs, "keys")
+    joined = _with_frequent(docs.withColumn(measured, figures), F.col(f"`{host_column}`"), often, keys)
     chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    lost = chars(F.filter(F.col("_figures.lines"), lambda x: F.array_contains(F.col("_keys"), x["key"])))
-    f = F.col("_figures")
+    lost = chars(F.filter(F.col(measured)["lines"], lambda x: F.array_contains(F.col(keys), x["key"])))
+    f = F.col(measured)
     failed = (f["words"]["n_words"] < MIN_WORDS) | (
         100 * f["words"]["n_repeat_words"] > MAX_REPEATED_PERCENT * f["words"]["n_words"]
     )
-    depleted = F.when(F.size("_keys") > 0, lost > (1 - least_kept) * chars(f["lines"])).otherwise(F.lit(False))
+    depleted = F.when(F.size(keys) > 0, lost > (1 - least_kept) * chars(f["lines"])).otherwise(F.lit(False))
     quality = F.struct(
         f["words"]["n_words"].alias("n_words"),
         f["words"]["word_chars"].alias("word_chars"),
@@ -181,7 +185,7 @@ def judge_quality(
         failed.alias("failed"),
         (~failed & ~depleted).alias("kept"),
     )
-    return joined.withColumn("quality", quality).drop("_figures", "_keys")
+    return joined.withColumn(free_name(docs, "quality"), quality).drop(measured, keys)
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

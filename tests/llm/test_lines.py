@@ -32,7 +32,7 @@ def test_figures_equal_direct_count(spark):
     texts += [some(400, 2), some(20_000), "same line\n" * 3000]
     rows = [(i, t, f"host{i}", 1) for i, t in enumerate(texts)] + [(None, "b " * 30, None, 1)] * 2
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
-    got = {r.doc_id: tuple(r.quality)[:6] for r in lines.judge_quality(df).collect()}
+    got = {r.doc_id: tuple(r.quality_)[:6] for r in lines.judge_quality(df).collect()}
     assert got == {i: figures(t) for i, t, *_ in rows}
 
 
@@ -45,8 +45,8 @@ def test_boilerplate_goes_and_depleted_pages_are_rejected(spark):
     rows += [(400, "share this page\n" + "share this page\n" * 30 + "w", "a", 0), (401, None, "a", 0), (401, None, "a", 0)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lines_dropped int")
     out = {r.doc_id: r for r in lines.drop_boilerplate(df).collect()}
-    assert lines.drop_boilerplate(df).columns == df.columns and len(out) == len(rows) - 1
-    assert out[3].text == f"{text(3)}\n\nlast 3" and out[3].lines_dropped == 1
+    assert lines.drop_boilerplate(df).columns == [*df.columns, "lines_dropped_"] and len(out) == len(rows) - 1
+    assert out[3].text == f"{text(3)}\n\nlast 3" and out[3].lines_dropped_ == 1
     assert out[103].text == text(3) and out[400].text == "w"
     assert out[203].text == text(3) and out[300].text == text(999) and out[401].text is None
     kept = {r.doc_id: r.quality.kept for r in lines.judge_quality(df).collect()}
@@ -68,6 +68,31 @@ def test_small_hosts_lose_their_boilerplate_too(spark):
     assert not any(r.quality.kept for r in lines.judge_quality(pages).collect())
 
 
+def test_boilerplate_equals_direct_count(spark):
+    rng = random.Random(4)
+    pool = [f"Line {i} " for i in range(12)] + ["", " \t", "é 🙂"]
+    rows = []
+    for i in range(160):
+        # Low lines are much more frequent than high ones; some texts are null, and some stand there twice.
+        text = "\n".join(pool[min(int(rng.expovariate(0.35)), len(pool) - 1)].upper() if rng.random() < 0.3 else rng.choice(pool[6:]) + str(rng.randint(0, 99)) for _ in range(4))
+        rows += [(i, rng.choice([None, text]) if i % 9 == 0 else text, rng.choice(["a", "b", None]), "k", "h", 1.5)] * (1 + (i % 20 == 0))
+    key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
+    texts = {host: {t for _, t, h, *_ in rows if h == host and t is not None} for host in ("a", "b", None)}
+    on = {host: Counter(k for t in own for k in {key(x) for x in t.split("\n")}) for host, own in texts.items()}
+    drop = lambda line, host: key(line) and on[host][key(line)] >= max(3, 0.2 * len(texts[host]))
+    want = []
+    for i, text, host, *rest in rows:
+        kept = None if text is None else [x for x in text.split("\n") if not drop(x, host)]
+        want.append((i, None if kept is None else "\n".join(kept), host, *rest, 0 if kept is None else 4 - len(kept)))
+    # Columns named like those used inside come through unchanged.
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, keys string, host string, cut double")
+    got = lines.drop_boilerplate(df, ratio=0.2).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    assert 0 < sum(w[-1] for w in want) < 320
+    judged = lines.judge_quality(df.withColumnRenamed("cut", "figures"))
+    assert sorted(map(repr, map(tuple, judged.drop("quality").collect()))) == sorted(map(repr, rows))
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert lines.drop_boilerplate(df).count() == 0 and lines.judge_quality(df).count() == 0

@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from lakecurate.llm import personal_data
 from lakecurate.llm.personal_data import find_personal_data
 
 PATTERNS = {
@@ -57,5 +60,36 @@ def test_contexts_reveal_new_identifiers(spark):
     assert not got[101] and not got[102] and not got[205] and not got[None]
 
 
+def test_planted_identifiers_are_found_in_many_forms(spark):
+    rng = random.Random(9)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    # Made-up numbers: national phone numbers, bank accounts in groups, short document numbers.
+    forms = {
+        "my phone number is": (lambda: f"+{rng.randint(20, 99)} {digits(9)}", lambda: f"555 {digits(3)} {digits(4)}"),
+        "write to": (lambda: f"p{digits(4)}@mail.example", lambda: f"user-{digits(3)}"),
+        "payment goes to": (lambda: f"q{digits(5)}@bank.example", lambda: f"GB{digits(2)} NWBK {digits(4)} {digits(4)} {digits(2)}"),
+    }
+    rows, planted = [], {}
+    for i in range(600):
+        lead, (seed, other) = rng.choice(list(forms.items()))
+        hidden = rng.random() < 0.3
+        value = other() if hidden else seed()
+        rows.append((i, f"{digits(2)} people came in {rng.randint(1900, 2030)}, {lead} {value} or room {digits(3)}."))
+        if hidden:
+            planted[i] = value
+    # The second address has one word before it that is no address itself.
+    rows += [(1000 + i, f"write to a{i}@mail.example or b{i}@mail.example") for i in range(30)] + [(2000, "write to c@mail.example or K-77")]
+    got = {i: [s[3] for s in found if s[0] == "identifier"] for i, found in spans(spark.createDataFrame(rows, "doc_id long, text string")).items()}
+    assert sum(got[i] == [v] for i, v in planted.items()) >= 0.9 * len(planted)
+    assert not any(v for i, v in got.items() if i < 1000 and i not in planted)
+
+
+def test_places_in_a_text_of_many_numbers(spark):
+    text = "".join(f"{i} é " for i in range(20_000))
+    df = spark.createDataFrame([(text,)], "text string").select(personal_data.placed_matches(F.col("text"), "[0-9]+").alias("m"))
+    found = df.selectExpr("inline(m)").collect()
+    assert [(r.start, r.end, r.value) for r in found] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
