@@ -17,13 +17,14 @@ from lakecurate.session import run_folder
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are short, repetitive or mostly made of their source's frequent lines."""
-    return lines.judge_quality(docs).where("quality.kept").select(*docs.columns)
+    judged = lines.judge_quality(docs)
+    return judged.where(F.col(judged.columns[-1])["kept"]).select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes a source's boilerplate lines out of its documents."""
     cut = lines.drop_boilerplate(docs)
-    size = F.when(F.col("lines_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    size = F.when(F.col(cut.columns[-1]) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
