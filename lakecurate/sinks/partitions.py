@@ -76,8 +76,12 @@ def replace_partitions(
     if PENDING in table_properties(spark, table):
         raise RuntimeError(f"{table} has an unfinished replacement; finish it before reading the table")
     columns = partition_columns(spark, table)
+    # An empty partition value is stored as NULL.
+    texts = [c for c in columns if rows.schema[c].dataType.simpleString() == "string"]
+    rows = rows.withColumns({c: F.nullif(c, F.lit("")) for c in texts})
     if partitions is None:
         partitions = spark.table(quote(table)).select(*columns).union(rows.select(*columns))
+    partitions = partitions.withColumns({c: F.nullif(c, F.lit("")) for c in texts})
     folder = folder or fresh_folder(spark, table)
     # One row per partition of the table reaches the driver.
     listed = partitions.select(*columns).distinct().collect()

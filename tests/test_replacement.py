@@ -129,7 +129,7 @@ def test_merge_writes_few_buckets_and_survives_a_stop(spark, scratch_dir, stop_b
 def test_declared_table_keeps_its_rows_until_new_ones_are_complete(spark, scratch_dir, stop_before):
     columns = [("id", "int"), ("place", "string")]
     old = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id int, place string")
-    new = spark.createDataFrame([("7", "b"), ("8", "c")], "id string, place string")
+    new = spark.createDataFrame([("7", "b"), ("8", "")], "id string, place string")
 
     def publish(df):
         publish_declared(df, "declared_stop.t", columns, "place")
@@ -142,7 +142,7 @@ def test_declared_table_keeps_its_rows_until_new_ones_are_complete(spark, scratc
     assert rows(spark, "declared_stop.t") == kept
 
     def check(done, step):
-        assert not done or rows(spark, "declared_stop.t") == ["Row(id=7, place='b')", "Row(id=8, place='c')"]
+        assert not done or rows(spark, "declared_stop.t") == ["Row(id=7, place='b')", "Row(id=8, place=None)"]
 
     until_complete(stop_before, lambda step: publish(new), check)
 
