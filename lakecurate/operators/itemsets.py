@@ -8,9 +8,9 @@ globally and no transaction's subsets are listed outright.
 exactly, A-Priori style: a pair seen in ``c`` transactions only joins items
 each seen in at least ``c`` transactions, so once a lower bound ``t`` on the
 ``k``-th largest pair count is known, only pairs of items with support
-``>= t`` need counting. The bound comes from a small probe over the most
-frequent items (or, first, from an optimistic guess), so the long tail of
-rare items never forms pairs.
+``>= t`` need counting. The bound comes from a probe over the most frequent
+items, which takes in more of them until it has seen ``k`` pairs, so the long
+tail of rare items never forms pairs.
 """
 
 from __future__ import annotations
@@ -55,36 +55,33 @@ def top_pairs(
 ) -> DataFrame:
     """The ``k`` item pairs in the most baskets; ties by (item_a, item_b) ascending.
 
-    First an optimistic bound is tried (one pass, enough when ``k`` pairs reach
-    it). Otherwise two more passes, both exact. The probe pass counts pairs among only the
-    ``probe_items`` most frequent items; the ``k``-th largest count there, ``t``,
-    is a lower bound on the ``k``-th largest count overall. The full pass then
-    keeps items with support of at least ``t`` (both items of a pair are at
-    least as frequent as the pair) and counts their pairs, keeping those seen
-    ``t`` times or more: every pair of the true top ``k``, ties at the
-    boundary included, is among them with its exact count. Returns
+    Two steps, both exact. The probe counts pairs among only the
+    ``probe_items`` most frequent items, then among four times as many, and so
+    on until it finds ``k`` pairs; the ``k``-th largest count there, ``t``, is a
+    lower bound on the ``k``-th largest count overall. A probe of all items is
+    the result itself. The full pass then keeps items with support of at least
+    ``t`` (both items of a pair are at least as frequent as the pair) and counts
+    their pairs, keeping those seen ``t`` times or more: every pair of the true
+    top ``k``, ties at the boundary included, is among them with its exact
+    count. Returns
     ``item_a`` < ``item_b`` and ``baskets``.
     """
     b = baskets.select(F.col(basket).alias("b"), F.col(item).alias("i")).where(F.col("i").isNotNull()).distinct()
     b = b.checkpoint()
     support = b.groupBy("i").agg(F.count(F.lit(1)).alias("s")).checkpoint()
-    # Optimistic bound: the support of the item that could close a top-k list
-    # on its own. When k pairs reach it, one pass is enough.
-    n_items = math.ceil((1 + math.sqrt(1 + 8 * k)) / 2)
-    guess = support.orderBy(F.col("s").desc()).limit(n_items).agg(F.min("s").alias("t")).first()["t"]
-    if guess is not None:
-        pairs = _pair_counts(b.join(support.where(F.col("s") >= guess).select("i"), "i", "left_semi"), guess)
-        pairs = pairs.checkpoint()
-        if pairs.count() >= k:
-            return pairs.orderBy(F.col("baskets").desc(), "item_a", "item_b").limit(k)
-    probe = max(probe_items, n_items)
-    # At most ``probe`` rows: a bounded, broadcast-safe side.
-    top_items = F.broadcast(support.orderBy(F.col("s").desc(), F.col("i")).limit(probe).select("i"))
-    probe_pairs = _pair_counts(b.join(top_items, "i", "left_semi"), 1)
-    kth = probe_pairs.orderBy(F.col("baskets").desc()).limit(k).agg(
-        F.min("baskets").alias("t"), F.count(F.lit(1)).alias("n")
-    ).first()
-    t = int(kth["t"]) if kth["n"] >= k else 1
+    items = support.count()
+    probe = max(probe_items, math.ceil((1 + math.sqrt(1 + 8 * k)) / 2))
+    while True:
+        top_items = support.orderBy(F.col("s").desc(), F.col("i")).limit(probe).select("i")
+        pairs = _pair_counts(b.join(top_items, "i", "left_semi"), 1)
+        best = pairs.orderBy(F.col("baskets").desc(), "item_a", "item_b").limit(k)
+        if probe >= items:
+            return best
+        kth = best.agg(F.min("baskets").alias("t"), F.count(F.lit(1)).alias("n")).first()
+        if kth["n"] >= k:
+            break
+        probe *= 4
+    t = int(kth["t"])
     frequent = support.where(F.col("s") >= t).select("i")
     pairs = _pair_counts(b.join(frequent, "i", "left_semi"), t)
     return pairs.orderBy(F.col("baskets").desc(), "item_a", "item_b").limit(k)

@@ -136,6 +136,18 @@ def test_top_pairs_brute_force(spark):
     assert got == want
 
 
+def test_top_pairs_of_rare_items(spark):
+    """The most frequent items are always bought alone, so the first probe finds no pair."""
+    rows = [(f"alone{n}", f"top{n % 8}") for n in range(160)]
+    rows += [(f"{pair}-{n}", f"{side}{pair}") for pair in range(6) for n in range(pair + 1) for side in "ab"]
+    df = spark.createDataFrame(rows, "basket string, item string")
+    for probe in (2, 64):
+        got = [tuple(r) for r in top_pairs(df, 3, probe_items=probe).collect()]
+        assert got == [("a5", "b5", 6), ("a4", "b4", 5), ("a3", "b3", 4)]
+    assert top_pairs(df, 50, probe_items=2).count() == 6
+    assert top_pairs(df.limit(0), 3).count() == 0
+
+
 def test_named_relational_helpers(spark):
     from lakecurate.operators.relational import filter_serving, group_sum_rounded, row_audit
 
