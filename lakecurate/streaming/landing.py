@@ -13,7 +13,10 @@ Every batch writes its newest versions to a folder of its own and never touches
 what an earlier batch wrote, so a stop at any point leaves all rows, and the
 replayed batch just replaces its folder. Every ``SNAPSHOT_BATCHES`` batches the
 merged table is stored as a snapshot. Readers merge the last complete snapshot
-with the batches after it.
+with the batches after it. The last two snapshots and the batches after the
+older one stay; what comes before is removed by the run that wrote it, so a
+long-running stream keeps about two copies of the table. Landed responses and
+quarantined ones always stay.
 """
 
 from __future__ import annotations
@@ -120,7 +123,24 @@ def _merged(spark: SparkSession, paths: LandingStreamPaths, until: int | None =
     return newest_versions(spark.read.parquet(*parts))
 
 
+def _remove_covered(spark: SparkSession, paths: LandingStreamPaths, written: dict[str, int]) -> None:
+    """Removes those of the ``written`` folders that the last but one complete snapshot covers.
+
+    ``written`` maps folders that this run has written to their batch numbers.
+    """
+    complete = sorted(_complete(spark, paths.snapshots))
+    if len(complete) < 2:
+        return
+    for folder, batch in list(written.items()):
+        if batch < complete[-2] or (batch == complete[-2] and folder.startswith(f"{paths.table}/")):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            del written[folder]
+
+
 def _batch_writer(paths: LandingStreamPaths, snapshot_batches: int):
+    written: dict[str, int] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landing = f"{paths.landing}/batch={batch_id}"
@@ -128,9 +148,14 @@ def _batch_writer(paths: LandingStreamPaths, snapshot_batches: int):
         landed = spark.read.parquet(landing)
         docs, quarantine = parse_bodies(landed)
         quarantine.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
-        document_transactions(docs).write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
+        folder = f"{paths.table}/batch={batch_id}"
+        document_transactions(docs).write.mode("overwrite").parquet(folder)
+        written[folder] = batch_id
         if (batch_id + 1) % snapshot_batches == 0:
-            _merged(spark, paths, batch_id).write.mode("overwrite").parquet(f"{paths.snapshots}/batch={batch_id}")
+            snapshot = f"{paths.snapshots}/batch={batch_id}"
+            _merged(spark, paths, batch_id).write.mode("overwrite").parquet(snapshot)
+            written[snapshot] = batch_id
+            _remove_covered(spark, paths, written)
 
     return write
 

@@ -140,3 +140,27 @@ def test_landing_replay_after_a_stop_keeps_all_rows(spark, sf0001, scratch_dir):
     whole = LandingStreamPaths(f"{scratch_dir}/whole")
     _batch_writer(whole, snapshot_batches=2)(responses, 0)
     assert sorted(map(repr, read_transactions(spark, paths).collect())) == sorted(map(repr, read_transactions(spark, whole).collect()))
+
+
+def test_covered_snapshots_and_batches_go(spark, sf0001, scratch_dir):
+    from lakecurate.plans.api import read_api_responses
+    from lakecurate.streaming.landing import LandingStreamPaths, _batch_writer, _complete, read_transactions
+
+    responses, paths = read_api_responses(spark, sf0001), LandingStreamPaths(scratch_dir)
+    parts = [responses.where(f"request_id % 8 = {i}") for i in range(8)]
+    earlier = _batch_writer(paths, snapshot_batches=2)
+    earlier(parts[0], 0)
+    write = _batch_writer(paths, snapshot_batches=2)
+    for i in range(1, 8):
+        write(parts[i], i)
+    # Batch 0 is from an earlier run, which alone may remove it.
+    assert sorted(_complete(spark, paths.table)) == [0, 6, 7]
+    assert sorted(_complete(spark, paths.snapshots)) == [5, 7]
+    assert len(_complete(spark, paths.landing)) == 8
+    once = LandingStreamPaths(f"{scratch_dir}/once")
+    _batch_writer(once, snapshot_batches=2)(responses, 0)
+    want = sorted(map(repr, read_transactions(spark, once).collect()))
+    assert sorted(map(repr, read_transactions(spark, paths).collect())) == want
+    # A batch that is run again after a stop finds all that it needs.
+    _batch_writer(paths, snapshot_batches=2)(parts[7], 7)
+    assert sorted(map(repr, read_transactions(spark, paths).collect())) == want
