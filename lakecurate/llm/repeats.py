@@ -5,7 +5,9 @@ only suffixes at anchors are sorted: in every string of ``length`` bytes the
 half-length gram with the smallest hash is its anchor, so equal strings have
 equal anchors, and consecutive strings mostly share one. Anchored blocks are
 dealt to ranges of their leading gram by sampled splitters, each range is
-sorted, and a block that equals a neighbour is repeated as a whole. Blocks that
+sorted, and a block that equals a neighbour is repeated as a whole. Of a block
+that one buffer of texts holds many times, two go to its range; the others are
+known to be repeated and are spread over all ranges. Blocks that
 share the gram but not the rest, and those on either side of a splitter, are
 compared again string by string in the same way.
 """
@@ -13,6 +15,7 @@ compared again string by string in the same way.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +90,15 @@ def _two_copies(keys: np.ndarray, seen: dict[int, int]) -> list[int]:
     return fresh
 
 
+def _known(whole: np.ndarray) -> np.ndarray:
+    """Which blocks have two equal ones before them."""
+    order = np.argsort(whole, kind="stable")
+    ordered = whole[order]
+    out = np.zeros(len(whole), dtype=bool)
+    out[order] = np.arange(len(whole)) - np.searchsorted(ordered, ordered) >= 2
+    return out
+
+
 class Ranges:
     """Deals (gram, rest) pairs to ranges; equal pairs always share one.
 
@@ -111,7 +123,9 @@ def _signed(gram: np.ndarray) -> np.ndarray:
 
 
 def _ordered(df: DataFrame, n: int) -> DataFrame:
-    return df.repartitionById(n, F.col("range").cast("int")).drop("range").sortWithinPartitions("gram", "whole")
+    """Sorted ranges; rows without a gram come last."""
+    dealt = df.repartitionById(n, F.col("range").cast("int")).drop("range")
+    return dealt.sortWithinPartitions(F.col("gram").asc_nulls_last(), "whole")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
@@ -169,14 +183,33 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
                 fresh = _two_copies(keys, seen)
                 found = Blocks([run[i] for i in fresh], length)
                 own = keys[fresh][found.text] if fresh else keys[:0]
-                columns = [by_block.value.of(found.gram, found.whole), _signed(found.gram), found.whole.view(np.int64)]
-                columns += [own, found.first - found.offset, found.last - found.offset]
+                known, first = _known(found.whole), found.first - found.offset
+                spread = (_request(own, first) % np.uint64(ranges)).astype(np.int64)
+                dealt = np.where(known, spread, by_block.value.of(found.gram, found.whole))
+                gram = pa.array(_signed(found.gram), pa.int64(), mask=known)
+                columns = [found.whole.view(np.int64), own, first, found.last - found.offset]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in columns], names=["range", "gram", "whole", "key", "first", "last"]
+                    [pa.array(dealt, pa.int64()), gram, *(pa.array(c, pa.int64()) for c in columns)],
+                    names=["range", "gram", "whole", "key", "first", "last"],
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, equal, seam in _neighbours(batches):
+        batches, left = iter(batches), []
+
+        def unknown() -> Iterator[pa.RecordBatch]:
+            """The rows to compare, which come first."""
+            for batch in batches:
+                n = batch.num_rows - batch.column("gram").null_count
+                yield batch.slice(0, n)
+                if n < batch.num_rows:
+                    left.append(batch.slice(n))
+                    return
+
+        def known() -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+            for batch in chain(left, batches):
+                yield pa.Table.from_batches([batch]), np.ones(batch.num_rows, dtype=bool), np.zeros(batch.num_rows, dtype=bool)
+
+        for rows, equal, seam in chain(_neighbours(unknown()), known()):
             keep = equal | seam
             rows = rows.filter(pa.array(keep))
             request = _request(rows["key"].to_numpy(), rows["first"].to_numpy()).view(np.int64)

@@ -66,5 +66,20 @@ def test_splitters_on_both_sides_of_the_sign_bit(spark, monkeypatch):
     assert sorted([(r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in got], key=repr) == direct(docs, 200)
 
 
+def test_passage_in_most_texts(spark):
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = text(900)
+    docs = [text(120) + passage + text(120) for _ in range(150)]
+    docs += [text(50) + passage[200:450] + text(50), passage[100:310], passage[:199], text(400)]
+    docs = list(enumerate(docs))
+    got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert sorted([(r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in got], key=repr) == direct(docs, 200)
+    # Two copies of each block of the passage are compared, the others are known to be repeated.
+    blocks = repeats.Blocks([t.encode() for _, t in docs], 200)
+    left = Counter(blocks.whole[~repeats._known(blocks.whole)].tolist())
+    assert set(left) == set(blocks.whole.tolist()) and max(left.values()) == 2
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
