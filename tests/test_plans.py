@@ -12,6 +12,14 @@ def test_cleaning_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(quantity), IsNotNull(price), Not(EqualTo(quantity,0)), GreaterThanOrEqual(price,0.0)]" in p
 
 
+def test_lines_are_not_compared_where_they_are_read(spark, sf001):
+    raw = retail.read_retail_lines(spark, sf001)
+    for df in (retail.clean_retail(raw), retail.retail_quarantine(raw)):
+        reading = plan_text(df).split("Exchange hashpartitioning(invoice")[1]
+        assert "FileScan" in reading
+        assert "HashAggregate" not in reading
+
+
 def test_top_k_avoids_a_global_sort(spark, sf001):
     p = plan_text(retail.run_top_countries(spark, sf001))
     assert "TakeOrderedAndProject" in p
