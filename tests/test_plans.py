@@ -14,7 +14,7 @@ def test_cleaning_filters_reach_the_scan(spark, sf001):
 
 def test_lines_are_not_compared_where_they_are_read(spark, sf001):
     raw = retail.read_retail_lines(spark, sf001)
-    for df in (retail.clean_retail(raw), retail.retail_quarantine(raw)):
+    for df in (retail.clean_retail(raw), retail.retail_quarantine(raw), retail.retail_quality_report(raw)):
         reading = plan_text(df).split("Exchange hashpartitioning(invoice")[1]
         assert "FileScan" in reading
         assert "HashAggregate" not in reading
