@@ -3,12 +3,13 @@
 import itertools
 import random
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakecurate.operators.asof import latest_earlier_match
 from lakecurate.operators.graph import connected_components
-from lakecurate.operators.itemsets import frequent_itemsets, top_pairs
+from lakecurate.operators.itemsets import _bitmaps, frequent_itemsets, top_pairs
 from lakecurate.operators.ranking import rank_steps, step_score, value_ranks
 from lakecurate.operators.relational import top_k_per_group
 
@@ -122,6 +123,18 @@ def test_frequent_itemsets_brute_force(spark):
     assert got == want
 
 
+def test_unlike_baskets_are_counted_in_blocks(spark):
+    """Baskets made up so that hardly any two are alike still take few rows, and every pair is counted."""
+    drawn = F.expr("transform(sequence(1, 12), i -> xxhash64(id, i) & 31)")
+    baskets = spark.range(0, 5000, 1, 2).select(F.col("id").alias("basket"), F.explode(drawn).alias("item")).distinct().checkpoint()
+    got = {tuple(r["items"]): r["baskets"] for r in frequent_itemsets(baskets, 0.08).collect() if r["size"] == 2}
+    pairs = baskets.alias("a").join(baskets.alias("b"), F.expr("a.basket = b.basket and a.item < b.item")).groupBy("a.item", "b.item")
+    assert got == {(a, b): n for a, b, n in pairs.count().where("count >= 400").collect()} and len(got) > 100
+    lists = baskets.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    assert _bitmaps(lists.coalesce(2), pa.array(range(32), pa.int64())).count() <= 2
+    assert frequent_itemsets(baskets.where("false"), 0.08).collect() == []
+
+
 def test_top_pairs_brute_force(spark):
     rows = _baskets(seed=9, n=200)
     got = [tuple(r) for r in top_pairs(spark.createDataFrame(rows, "basket string, item string"), 10).collect()]
