@@ -1,8 +1,11 @@
 """Retail cleaning decisions and file round trips on hand-built lines."""
 
 
+from pyspark.sql import functions as F
+
 from lakecurate import schemas
 from lakecurate.functions.columns import line_total, normalize_id
+from lakecurate.plans import retail
 from lakecurate.plans.retail import clean_retail, read_retail_csv, retail_job, retail_quarantine
 from lakecurate.sinks.files import csv_export
 
@@ -95,3 +98,10 @@ def test_inconsistent_invoices(spark):
     ])
     got = [tuple(r) for r in inconsistent_invoices(raw).collect()]
     assert got == [("2", 2, 2, 1, 1)]
+
+
+def test_more_lines_make_more_partitions_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(retail, "LINES_PER_PARTITION", 50)
+    raw = lines(spark, [(str(i), "A", "x", 1, "2024-01-01 10:00:00", 1.0, 1.0, "L") for i in range(5000)])
+    held = clean_retail(raw).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert held[0] < 150 and held[1] == 5000
