@@ -60,12 +60,14 @@ def publish_partitioned(
     partition_col: str | Sequence[str],
     location: str | None = None,
     file_format: str = "parquet",
+    rebalance: bool = True,
 ) -> DataFrame:
     """Replace ``table`` with ``df`` as Parquet partitioned on one or more columns.
 
     Rows are rebalanced on the partition column before the write, so each
     value gets few files while adaptive execution still splits a value that
-    holds a large share of the rows over several tasks. NULL and empty
+    holds a large share of the rows over several tasks. Rows that already lie
+    by that column need no ``rebalance``. NULL and empty
     partition values read back as NULL. ``file_format="hive"`` writes a Hive
     text table instead (it needs a Hive-enabled session, non-strict dynamic
     partitioning, and reads NULL partition values back as a placeholder
@@ -85,7 +87,7 @@ def publish_partitioned(
         root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         location = f"{root}/{name}-{uuid.uuid4().hex}"
     (
-        df.hint("rebalance", *columns)
+        (df.hint("rebalance", *columns) if rebalance else df)
         .write.format(file_format)
         .mode("overwrite")
         .partitionBy(*columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakecurate import schemas
 from lakecurate.functions.columns import line_total, normalize_id
 from lakecurate.plans import retail
-from lakecurate.plans.retail import clean_retail, read_retail_csv, retail_job, retail_quarantine
+from lakecurate.plans.retail import clean_retail, lines_by_country, read_retail_csv, retail_job, retail_quarantine
 from lakecurate.sinks.files import csv_export
 
 
@@ -105,3 +105,17 @@ def test_more_lines_make_more_partitions_not_larger_ones(spark, monkeypatch):
     raw = lines(spark, [(str(i), "A", "x", 1, "2024-01-01 10:00:00", 1.0, 1.0, "L") for i in range(5000)])
     held = clean_retail(raw).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert held[0] < 150 and held[1] == 5000
+
+
+def test_one_shuffle_serves_comparing_and_publishing_by_country(spark, monkeypatch, capsys):
+    monkeypatch.setattr(retail, "LINES_PER_PARTITION", 100)
+    monkeypatch.setattr(retail, "LEAST_LINES", 1)
+    countries = ["Home"] * 6 + ["Isle", "Land", "", None]
+    rows = [(str(i), "A", "x", 1, "2024-01-01 10:00:00", 1.0, 1.0, countries[i % 10]) for i in range(2000)]
+    placed = lines_by_country(lines(spark, rows * 2))
+    held = placed.groupBy(F.spark_partition_id().alias("p")).agg(F.count("part").alias("n"), F.count_distinct(F.coalesce("country", F.lit("-"))).alias("countries")).collect()
+    assert len(held) == 40 and max(r["n"] for r in held) < 200
+    assert sum(r["countries"] for r in held) <= 40 + 5
+    assert placed.distinct().count() == 2000
+    placed.distinct().explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
