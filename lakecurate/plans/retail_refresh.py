@@ -27,6 +27,16 @@ from lakecurate.sources.workbook import decode_workbooks
 
 REFRESHED_TABLE = "retail.refreshed_lines"
 
+#: Groups of invoice numbers; those of a delivery are sent to every task.
+INVOICE_GROUPS = 1 << 20
+
+
+def lines_to_compare(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored lines that may belong to an invoice of ``lines``: all that do, and few others."""
+    group = F.pmod(F.xxhash64("invoice_id"), F.lit(INVOICE_GROUPS))
+    delivered = lines.select(group.alias("_group")).distinct()
+    return stored.join(F.broadcast(delivered), group == F.col("_group"), "left_semi")
+
 
 @dataclass
 class Delivery:
@@ -56,13 +66,13 @@ def add_delivery(
     # An empty partition value is stored as NULL.
     lines = lines.withColumn("country", F.nullif("country", F.lit(""))).select(*stored.columns).distinct()
     lines = parquet_stage(lines, f"{staging}/lines")
-    old = in_partitions(stored, lines.select("country").distinct()).toDF(*[f"old_{c}" for c in stored.columns])
+    old = lines_to_compare(in_partitions(stored, lines.select("country").distinct()), lines).toDF(*[f"old_{c}" for c in stored.columns])
     equal = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in stored.columns])
     new = parquet_stage(lines.join(old, equal, "left_anti"), f"{staging}/new_lines")
     added = new.count()
     if added:
         countries = new.select("country").distinct()
-        replace_partitions(in_partitions(stored, countries).unionByName(new), table, countries)
+        replace_partitions(new, table, countries, kept=in_partitions(stored, countries))
     counts = spark.createDataFrame([(before, before + added)], "rows_before long, rows_after long")
     parquet_stage(counts, f"{staging}/row_counts")
     return Delivery(before, before + added, unreadable)

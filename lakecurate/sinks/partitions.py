@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecurate.session import small_reads
 from lakecurate.sources.files import quote
 
 #: Table property that holds a decided but unfinished replacement.
@@ -63,14 +64,21 @@ def in_partitions(df: DataFrame, partitions: DataFrame) -> DataFrame:
 
 
 def replace_partitions(
-    rows: DataFrame, table: str, partitions: DataFrame | None = None, folder: str | None = None, properties: Mapping[str, str] | None = None
+    rows: DataFrame,
+    table: str,
+    partitions: DataFrame | None = None,
+    folder: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    kept: DataFrame | None = None,
 ) -> None:
     """Makes ``rows`` the contents of the listed partitions of ``table``.
 
     ``partitions`` holds the partition columns; a listed partition without rows
     is dropped, and one not listed stays as it is. Without a list the whole
     table is replaced. ``properties`` are set on the table once all of its
-    partitions are switched. ``folder`` takes the new files.
+    partitions are switched. ``folder`` takes the new files. ``kept`` are rows
+    of the listed partitions that the table holds and shall go on to hold; they
+    lie by partition already, so they are copied without a shuffle.
     """
     spark = rows.sparkSession
     if PENDING in table_properties(spark, table):
@@ -91,8 +99,12 @@ def replace_partitions(
     )
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{i}")) for i, c in enumerate(columns)])
     stored = [c for c in spark.table(quote(table)).columns if c not in columns]
-    placed = rows.join(F.broadcast(numbered), same).select(*stored, "_part")
-    placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{folder}/rows")
+    placed = rows.join(F.broadcast(numbered), same).select(*stored, "_part").hint("rebalance", "_part")
+    if kept is None:
+        placed.write.partitionBy("_part").parquet(f"{folder}/rows")
+    else:
+        with small_reads(spark):
+            placed.union(kept.join(F.broadcast(numbered), same).select(*stored, "_part")).write.partitionBy("_part").parquet(f"{folder}/rows")
     filled = {r[0] for r in spark.read.schema(placed.schema).parquet(f"{folder}/rows").select("_part").distinct().collect()}
     decided = {
         "folder": folder,

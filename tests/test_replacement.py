@@ -163,3 +163,13 @@ def test_unfinished_replacements_are_not_overtaken_and_old_folders_are_listed(sp
     unused = [r.folder for r in unreferenced_folders(spark, "folders.t", listing.drop("content")).collect()]
     # The former folder of the replaced partition, and the list of the replacement itself.
     assert len(unused) == 2 and {u.rsplit("/", 1)[-1][:8] for u in unused} == {"place=a%", "plan"}
+
+
+def test_kept_rows_stay_beside_new_ones(spark, scratch_dir):
+    rows = [(1, "a"), (1, "a"), (2, None), (3, "b")]
+    publish_partitioned(spark.createDataFrame(rows, "id long, place string"), "folders.kept", "place", location=f"{scratch_dir}/t")
+    stored = spark.table("folders.kept")
+    new = spark.createDataFrame([(4, "a"), (5, "")], "id long, place string")
+    replace_partitions(new, "folders.kept", new.select("place"), kept=stored.where("place = 'a' or place is null"))
+    got = [tuple(r) for r in spark.table("folders.kept").collect()]
+    assert sorted(got, key=repr) == sorted([*rows, (4, "a"), (5, None)], key=repr)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lakecurate import schemas
 from lakecurate.plans.retail import retail_job, run_retail_publish
-from lakecurate.plans.retail_refresh import main, run_retail_refresh
+from lakecurate.plans.retail_refresh import lines_to_compare, main, run_retail_refresh
 from lakecurate.plans.workbook_job import run_retail_from_workbooks
 from lakecurate.sources.workbook import iter_sheet_rows
 from tests.test_workbook import write_xlsx
@@ -44,6 +44,13 @@ def test_deliveries_add_each_new_line_once(spark, scratch_dir):
     assert files() == isle
 
 
+def test_only_lines_of_delivered_invoices_are_compared(spark):
+    stored = spark.range(5000).selectExpr("string(id) as invoice_id").union(spark.sql("select string(null)"))
+    delivered = spark.createDataFrame([("7",), ("7",), ("new",), (None,)], "invoice_id string")
+    left = {r[0] for r in lines_to_compare(stored, delivered).collect()}
+    assert {"7", None} <= left and len(left) < 10
+
+
 def test_refreshed_table_holds_both_sources_once(spark, odd_dir):
     start = [tuple(r) for r in run_retail_publish(spark, odd_dir).collect()]
     uploaded = {tuple(r) for r in run_retail_from_workbooks(spark, odd_dir).collect()}
